@@ -26,5 +26,19 @@ def small_side(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Join a large DataFrame to a lookup side, broadcasting it only if it is small."""
+    """Join a large DataFrame to a stored lookup table, broadcast only if it is small.
+
+    Use it for sides read from storage, whose size check is a cheap scan.
+    """
     return big.join(small_side(small, rules), on, how)
+
+
+def derived_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join to a side computed in the same plan (an aggregate, a report).
+
+    Counting such a side up front would run its whole plan twice, so the size
+    check is left to adaptive execution: once the side's shuffle output exists,
+    AQE switches to a broadcast join if it is under the broadcast threshold and
+    keeps the shuffle join otherwise.
+    """
+    return left.join(right, on, how)

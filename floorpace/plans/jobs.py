@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpace.operators import credits, daily, measures
+from floorpace.operators import credits, daily, measures, reports
 from floorpace.plans.warehouse import Warehouse
 
 
@@ -82,3 +82,67 @@ def effective_hours(spark: SparkSession, folder: str) -> DataFrame:
 def daily_productivity(spark: SparkSession, folder: str) -> DataFrame:
     """Moves per effective hour for each active worker and day."""
     return Warehouse(spark, folder).daily()
+
+
+def weekly_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's productivity per ISO week."""
+    return reports.weekly_productivity(Warehouse(spark, folder).daily())
+
+
+def productivity_trend_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Team-wide daily productivity series."""
+    return reports.productivity_trend_daily(Warehouse(spark, folder).daily())
+
+
+def productivity_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Team-wide weekly productivity series."""
+    return reports.productivity_trend_weekly(Warehouse(spark, folder).daily())
+
+
+def worker_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly productivity per worker."""
+    return reports.worker_month_summary(Warehouse(spark, folder).daily())
+
+
+def role_productivity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily productivity per role."""
+    return reports.role_productivity_daily(Warehouse(spark, folder).daily())
+
+
+def unscheduled_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Worker-days whose rate shows 0 because the schedule has no hours."""
+    return reports.unscheduled_days(Warehouse(spark, folder).daily())
+
+
+def log_lines_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """IN and OUT shift-log lines per day."""
+    return reports.log_lines_daily(Warehouse(spark, folder).table("shift_log"))
+
+
+def apply_note_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-note table after all dashboard edits."""
+    return reports.apply_note_changes(Warehouse(spark, folder).table("note_edits"))
+
+
+def dashboard_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily trend with log-line counts and day notes."""
+    w = Warehouse(spark, folder)
+    return reports.dashboard_trend(reports.productivity_trend_daily(w.daily()),
+                                   reports.log_lines_daily(w.table("shift_log")),
+                                   reports.apply_note_changes(w.table("note_edits")), w.rules)
+
+
+def bonus_period_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's moves and days per bonus period."""
+    return reports.bonus_period_totals(Warehouse(spark, folder).daily())
+
+
+def period_credit_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's bonus-period total split by source."""
+    return reports.period_credit_breakdown(Warehouse(spark, folder).daily())
+
+
+def bonus_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Workers ranked by moves within each bonus period."""
+    w = Warehouse(spark, folder)
+    return reports.bonus_ranking(reports.bonus_period_totals(w.daily(), w.rules), w.workers, w.rules)
