@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpace.operators import credits, daily, measures, reports
+from floorpace import schemas
+from floorpace.operators import approx, bonus, credits, daily, maintenance, measures, quality, reports, workers
 from floorpace.plans.warehouse import Warehouse
 
 
@@ -146,3 +147,148 @@ def bonus_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Workers ranked by moves within each bonus period."""
     w = Warehouse(spark, folder)
     return reports.bonus_ranking(reports.bonus_period_totals(w.daily(), w.rules), w.workers, w.rules)
+
+
+def distinct_scanners(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct upper-cased scanning login with its scan table."""
+    w = Warehouse(spark, folder)
+    return workers.distinct_scanners(w.box_uploads, w.dest_uploads, w.rules)
+
+
+def register_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanning logins absent from the worker master, registered as pending."""
+    w = Warehouse(spark, folder)
+    return workers.register_pending(w.workers, w.box_uploads, w.dest_uploads, w.rules)[1]
+
+
+def pending_workers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending workers awaiting a decision, with their count."""
+    w = Warehouse(spark, folder)
+    return workers.pending_workers(w.workers, w.rules)
+
+
+def recent_activity(spark: SparkSession, folder: str, today) -> DataFrame:
+    """Each pending worker's stored scans by kind over the 30 days up to ``today``."""
+    w = Warehouse(spark, folder)
+    return workers.recent_activity(w.workers, w.stored_box, w.stored_dest, today, 30, w.rules)
+
+
+def apply_worker_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The worker master after accept and reject decisions."""
+    w = Warehouse(spark, folder)
+    return workers.apply_worker_decisions(w.workers, w.table("worker_changes"), w.rules)[0]
+
+
+def apply_worker_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The worker master after batched insert, update and delete edits."""
+    w = Warehouse(spark, folder)
+    return workers.apply_worker_changes(w.workers, w.table("worker_changes"), w.aliases, w.rules)[0]
+
+
+def seed_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """The alias table with seeds from active workers' names added."""
+    w = Warehouse(spark, folder)
+    return workers.seed_aliases(w.aliases, w.workers, w.rules)
+
+
+def alias_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Aliases that collide once upper-cased."""
+    return workers.alias_case_conflicts(Warehouse(spark, folder).aliases)
+
+
+def invalid_move_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored scans that are not real moves, by kind, day and reason."""
+    w = Warehouse(spark, folder)
+    return quality.invalid_move_reasons(w.stored_box, w.stored_dest, w.rules)
+
+
+def out_of_shift_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stored scans after the shift, per login and day."""
+    w = Warehouse(spark, folder)
+    return quality.out_of_shift_scans(w.stored_box, w.stored_dest, w.rules)
+
+
+def multi_product_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Dedup keys shared by rows of different products."""
+    w = Warehouse(spark, folder)
+    return quality.multi_product_labels(w.box_uploads, w.dest_uploads)
+
+
+def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads arriving more than seven days after the last day they cover."""
+    w = Warehouse(spark, folder)
+    return quality.late_uploads(w.box_uploads, w.dest_uploads)
+
+
+def record_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One load-log row per scan upload."""
+    w = Warehouse(spark, folder)
+    return quality.load_log(w.box_uploads, w.dest_uploads, w.stored_box, w.stored_dest)
+
+
+def unresolved_log_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Log credits that reach no active worker."""
+    w = Warehouse(spark, folder)
+    return quality.unresolved_log_names(w.table("shift_log"), w.aliases, w.workers, w.rules)
+
+
+def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking declared constraints or known traps."""
+    w = Warehouse(spark, folder)
+    return quality.audit_constraints(spark, w.workers, w.aliases, w.schedule, w.table("review_edits"),
+                                     w.table("staff"), w.table("shift_log"), w.rules)
+
+
+def approx_distinct_lpns_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct pallet labels per scan table and day."""
+    w = Warehouse(spark, folder)
+    return approx.approx_distinct_lpns_daily(w.box_uploads, w.dest_uploads)
+
+
+def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly median and 90th percentile of moves per hour."""
+    return approx.approx_rate_quantiles(Warehouse(spark, folder).daily())
+
+
+def approx_top_scanners(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins with the largest shares of countable scans per kind."""
+    w = Warehouse(spark, folder)
+    return approx.top_scanners(w.stored_box, w.stored_dest)
+
+
+def upsert_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """The pools table built from every pool edit."""
+    w = Warehouse(spark, folder)
+    empty = spark.createDataFrame([], schemas.POOLS)
+    return bonus.upsert_pools(empty, w.table("pool_edits"), w.rules)
+
+
+def upsert_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluations table built from every review edit."""
+    w = Warehouse(spark, folder)
+    empty = spark.createDataFrame([], schemas.EVALUATIONS)
+    return bonus.upsert_evaluations(empty, w.table("review_edits"), w.table("staff"),
+                                    w.table("pool_edits"), w.rules)[0]
+
+
+def apply_staff_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff master after batched edits."""
+    w = Warehouse(spark, folder)
+    return bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))[0]
+
+
+def staff_bonus_sheet(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
+    """One bonus month's sheet for active staff."""
+    w = Warehouse(spark, folder)
+    evaluations = upsert_evaluations(spark, folder)
+    pools = upsert_pools(spark, folder)
+    return bonus.staff_bonus_sheet(w.table("staff"), evaluations, pools, year, month)
+
+
+def purge_history(spark: SparkSession, folder: str, cutoff) -> DataFrame:
+    """Stored scans of both kinds kept by a purge at ``cutoff``."""
+    w = Warehouse(spark, folder)
+    cols = ["file_name", "line_no", "loaded_at", "day"]
+    box = maintenance.purge_history(w.stored_box, cutoff).select(F.lit("box").alias("kind"), *cols)
+    dest = maintenance.purge_history(w.stored_dest, cutoff).select(F.lit("dest").alias("kind"), *cols)
+    return box.unionByName(dest)
