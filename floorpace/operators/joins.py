@@ -8,15 +8,33 @@ above it the join is left to a shuffle join, which AQE may still re-plan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpace.settings import DEFAULT_RULES, Rules
 
+# Recent size checks by logical plan, so jobs built one after another over the
+# same lookup tables count them once. Entries expire so a table that grows
+# is checked again.
+_CHECKED: dict[tuple[int, int], tuple[float, bool]] = {}
+CHECK_TTL_SECONDS = 300.0
+
 
 def fits_broadcast(df: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
-    """True when the DataFrame holds at most ``broadcast_max_rows`` rows."""
-    return df.limit(rules.broadcast_max_rows + 1).count() <= rules.broadcast_max_rows
+    """True when the DataFrame holds at most ``broadcast_max_rows`` rows.
+
+    The check reads at most one row past the bound.
+    """
+    key = (df.semanticHash(), rules.broadcast_max_rows)
+    now = time.monotonic()
+    hit = _CHECKED.get(key)
+    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
+        return hit[1]
+    ok = df.limit(rules.broadcast_max_rows + 1).count() <= rules.broadcast_max_rows
+    _CHECKED[key] = (now, ok)
+    return ok
 
 
 def small_side(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -41,6 +41,31 @@ def orphan_rows(stored: DataFrame, current: DataFrame, window=None) -> DataFrame
     return orphans.select(*KEY, flag.alias("in_window"))
 
 
+def upsert_snapshot(live: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge fresh view rows into the surviving stored rows of a snapshot.
+
+    ``live`` are the stored rows that survive the orphan delete. A stored key
+    keeps its name, role and calendar fields; the fresh row brings the
+    measures, total, hours, rate, factor and ``computed_at``. Shuffled once on
+    (username, day) for the full outer join.
+    """
+    o = live.withColumn("_stored", F.lit(True)).alias("o")
+    n = fresh.withColumn("_fresh", F.lit(True)).alias("n")
+    merged = o.join(n, KEY, "full_outer")
+    stored = F.col("o._stored").isNotNull()
+    matched = F.col("n._fresh").isNotNull()
+    keep_old = ["name", "role", "weekday", "week", "month", "year"]
+
+    def pick(c: str) -> F.Column:
+        if c in KEY:
+            return F.col(c)
+        if c in keep_old:
+            return F.when(stored, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c)
+        return F.when(matched, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
+
+    return _conform(merged.select(*[pick(f.name) for f in schemas.SNAPSHOT.fields]), schemas.SNAPSHOT)
+
+
 def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, now,
                      orphan_scope: str = "all") -> tuple[DataFrame, DataFrame]:
     """Next snapshot state and the rows it inserted or overwrote.
@@ -58,29 +83,15 @@ def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, n
     d = _conform(daily.withColumn("computed_at", F.lit(now).cast("timestamp_ntz")), schemas.SNAPSHOT)
     old = _conform(snapshot, schemas.SNAPSHOT)
     in_range = F.col("day").between(lo, hi)
-    live = old.join(d.select(*KEY), KEY, "left_semi")
-    if orphan_scope == "window":
-        live = live.unionByName(old.filter(~in_range).join(d.select(*KEY), KEY, "left_anti"))
-    elif orphan_scope != "all":
+    if orphan_scope == "all":
+        live = old.join(d.select(*KEY), KEY, "left_semi")
+    elif orphan_scope == "window":
+        live = (old.filter(in_range).join(d.select(*KEY), KEY, "left_semi")
+                .unionByName(old.filter(~in_range)))
+    else:
         raise ValueError("orphan_scope must be 'all' or 'window'")
     new = d.filter(in_range)
-    o = live.withColumn("_stored", F.lit(True)).alias("o")
-    n = new.withColumn("_fresh", F.lit(True)).alias("n")
-    merged = o.join(n, KEY, "full_outer")
-    matched = F.col("n._fresh").isNotNull()
-    keep_old = ["name", "role", "weekday", "week", "month", "year"]
-    take_new = MEASURES + ["total_moves", "effective_hours", "moves_per_hour", "factor", "computed_at"]
-
-    def pick(c: str) -> F.Column:
-        if c in KEY:
-            return F.col(c)
-        stored = F.col("o._stored").isNotNull()
-        if c in keep_old:
-            return F.when(stored, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c)
-        return F.when(matched, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-
-    nxt = merged.select(*[pick(f.name) for f in schemas.SNAPSHOT.fields])
-    return _conform(nxt, schemas.SNAPSHOT), new
+    return upsert_snapshot(live, new), new
 
 
 def refresh_detail(detail: DataFrame, daily: DataFrame, start, end, now) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +104,7 @@ def refresh_detail(detail: DataFrame, daily: DataFrame, start, end, now) -> tupl
     new = _conform(daily.filter(F.col("day").between(lo, hi))
                    .withColumn("updated_at", F.lit(now).cast("timestamp_ntz")), schemas.DETAIL)
     kept = _conform(detail, schemas.DETAIL).join(new.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(new), new
+    return _conform(kept.unionByName(new), schemas.DETAIL), new
 
 
 def widen_to_weeks(start, end) -> tuple[F.Column, F.Column]:

@@ -292,3 +292,12 @@ def purge_history(spark: SparkSession, folder: str, cutoff) -> DataFrame:
     box = maintenance.purge_history(w.stored_box, cutoff).select(F.lit("box").alias("kind"), *cols)
     dest = maintenance.purge_history(w.stored_dest, cutoff).select(F.lit("dest").alias("kind"), *cols)
     return box.unionByName(dest)
+
+
+def load_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot after replaying every scan upload in arrival order."""
+    from floorpace.plans.cycle import replay_snapshot
+
+    w = Warehouse(spark, folder)
+    return replay_snapshot(w.box_uploads, w.dest_uploads, w.shift_log, w.aliases, w.workers,
+                           w.schedule, w.rules)

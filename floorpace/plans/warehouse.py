@@ -21,9 +21,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.spark, self.folder, self.rules = spark, folder, rules
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     @property
     def box_uploads(self) -> DataFrame:
@@ -33,11 +36,11 @@ class Warehouse:
     def dest_uploads(self) -> DataFrame:
         return self.table("dest_scans")
 
-    @property
+    @cached_property
     def stored_box(self) -> DataFrame:
         return store_scans(self.box_uploads, "box", self.rules)
 
-    @property
+    @cached_property
     def stored_dest(self) -> DataFrame:
         return store_scans(self.dest_uploads, "dest", self.rules)
 

@@ -21,8 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = schemas.TABLES.get(name)
-    df = spark.read.parquet(path)
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
