@@ -153,3 +153,65 @@ def staff_bonus_sheet(staff: DataFrame, evaluations: DataFrame, pools: DataFrame
         F.coalesce("pool_applied", F.lit(0).cast(MONEY)).alias("pool_applied"),
         F.coalesce("gift_applied", F.lit(0).cast(MONEY)).alias("gift_applied"),
         pool.scalar().cast("decimal(12,0)").alias("month_pool"))
+
+
+def bonus_payouts(period_totals: DataFrame, workers: DataFrame, staff: DataFrame,
+                  evaluations: DataFrame, pools: DataFrame,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Monthly payouts for workers and staff from pools, rankings and evaluations.
+
+    No payout formula is recorded anywhere, so this one is our own stated rule:
+
+    * bonus month (year, month) is the bonus period starting on the 16th of
+      that month, and its pool is the stored pool of that month;
+    * each active staff member earns ``pool_applied x share x attainment -
+      discount`` (never below 0), plus ``gift_applied`` when gift-eligible;
+      unevaluated staff take the evaluation defaults with the month's pool;
+    * the workers' pot is the pool minus the active staff's shares of it, and
+      is split among the period's ranked workers in proportion to their moves.
+
+    Every step is an aggregate or an equi-join on (year, month); totals per
+    month are computed once and joined back.
+    """
+    money = MONEY
+    months = pools.select("year", "month", F.col("pool").cast(money).alias("pool"))
+    per = period_totals.select(
+        F.year("period_start").alias("year"), F.month("period_start").alias("month"),
+        "username", "total_moves", "days")
+    names = workers.select(F.upper("username").alias("username"), "name").dropDuplicates(["username"])
+    moves = per.groupBy("year", "month").agg(F.sum("total_moves").alias("_moves"))
+    active = staff.filter(F.col("active") == F.lit(True)).select("staff_id", "name", "share")
+    ev = evaluations.select("staff_id", "year", "month", "attainment", "discount", "gift_eligible",
+                            "pool_applied", "gift_applied")
+    # Every active staff member is paid in every bonus month: each staff row is
+    # expanded to the months between the first and last pool (two scalar
+    # subqueries), then matched to the months that have a pool.
+    first_month = pools.agg(F.min(F.make_date("year", "month", F.lit(1)))).scalar()
+    last_month = pools.agg(F.max(F.make_date("year", "month", F.lit(1)))).scalar()
+    expanded = active.select("*", F.explode(F.sequence(first_month, last_month,
+                                                       F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    sheet = derived_join(expanded.withColumns({"year": F.year("_m"), "month": F.month("_m")}).drop("_m"),
+                         months, ["year", "month"], "inner")
+    sheet = derived_join(sheet, ev, ["staff_id", "year", "month"], "left")
+    pool_applied = F.coalesce("pool_applied", F.col("pool"))
+    earned = F.greatest(
+        pool_applied * F.coalesce("share", F.lit(0)) * F.coalesce("attainment", F.lit(1))
+        - F.coalesce("discount", F.lit(0)), F.lit(0))
+    gift = F.when(F.coalesce("gift_eligible", F.lit(True)), F.coalesce("gift_applied", F.lit(0))).otherwise(0)
+    staff_pay = sheet.select(
+        "year", "month", F.lit("staff").alias("kind"), F.col("staff_id").cast("string").alias("id"), "name",
+        F.coalesce("share", F.lit(0)).cast("double").alias("basis"),
+        F.round(earned + gift, 2).cast(money).alias("payout"), F.col("share").alias("_share"))
+    staff_share = staff_pay.groupBy("year", "month").agg(F.sum("_share").alias("_staff_share"))
+    pot = (derived_join(months, staff_share, ["year", "month"], "left")
+           .select("year", "month",
+                   (F.col("pool") * (1 - F.least(F.coalesce("_staff_share", F.lit(0)), F.lit(1))))
+                   .alias("_pot")))
+    w = derived_join(derived_join(per, moves, ["year", "month"], "inner"), pot, ["year", "month"], "inner")
+    w = derived_join(w, names, "username", "left")
+    worker_pay = w.select(
+        "year", "month", F.lit("worker").alias("kind"), F.col("username").alias("id"), "name",
+        F.col("total_moves").cast("double").alias("basis"),
+        F.round(F.when(F.col("_moves") > 0, F.col("_pot") * F.col("total_moves") / F.col("_moves"))
+                .otherwise(0), 2).cast(money).alias("payout"))
+    return worker_pay.unionByName(staff_pay.drop("_share"))

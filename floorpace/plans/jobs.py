@@ -301,3 +301,28 @@ def load_cycle(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return replay_snapshot(w.box_uploads, w.dest_uploads, w.shift_log, w.aliases, w.workers,
                            w.schedule, w.rules)
+
+
+def suggest_pending_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested role for each pending worker with stored scans."""
+    from floorpace.operators import roles
+
+    w = Warehouse(spark, folder)
+    return roles.suggest_pending_roles(w.stored_box, w.stored_dest, w.workers, w.rules)
+
+
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed aliases for typed shift-log names that reach no active worker."""
+    from floorpace.operators import aliases
+
+    w = Warehouse(spark, folder)
+    return aliases.suggest_aliases(w.table("shift_log"), w.aliases, w.workers, rules=w.rules)
+
+
+def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bonus payouts of workers and staff."""
+    w = Warehouse(spark, folder)
+    totals = reports.bonus_period_totals(w.daily(), w.rules)
+    staff, deleted, _ = bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))
+    evaluations = bonus.cascade_evaluations(upsert_evaluations(spark, folder), deleted)
+    return bonus.bonus_payouts(totals, w.workers, staff, evaluations, upsert_pools(spark, folder), w.rules)
