@@ -15,22 +15,34 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
+def _files(dirs: tuple) -> dict[str, Path]:
+    found: dict[str, Path] = {}
+    for d in (HERE, *map(Path, dirs)):
+        for p in sorted(d.glob("*.sql")):
+            found.setdefault(p.stem, p)
+    return found
+
+
 @lru_cache(maxsize=None)
-def _text(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text().strip().rstrip(";")
+def _text(path: Path) -> str:
+    return path.read_text().strip().rstrip(";")
+
 
+def names(dirs: tuple = ()) -> list[str]:
+    return sorted(_files(dirs))
 
-def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
 
+def statement(name: str, dirs: tuple = ()) -> str:
+    """The self-contained SQL of one file, its dependencies inlined as CTEs.
 
-def _deps(name: str) -> list[str]:
-    body = re.sub(r"--[^\n]*", "", _text(name))
-    return [n for n in names() if n != name and re.search(rf"\b{n}\b", body)]
+    ``dirs`` adds folders searched after this one, for queries kept elsewhere.
+    """
+    files = _files(tuple(str(d) for d in dirs))
 
+    def deps(n: str) -> list[str]:
+        body = re.sub(r"--[^\n]*", "", _text(files[n]))
+        return [m for m in files if m != n and re.search(rf"\b{m}\b", body)]
 
-def statement(name: str) -> str:
-    """The self-contained SQL of one file, its dependencies inlined as CTEs."""
     order: list[str] = []
 
     def visit(n: str, path: tuple) -> None:
@@ -38,11 +50,11 @@ def statement(name: str) -> str:
             return
         if n in path:
             raise ValueError(f"cyclic SQL dependency through {n}")
-        for d in _deps(n):
+        for d in deps(n):
             visit(d, path + (n,))
         order.append(n)
 
     visit(name, ())
-    ctes = [f"{d} AS (\n{_text(d)}\n)" for d in order[:-1]]
-    main = f"SELECT * FROM (\n{_text(name)}\n)"
+    ctes = [f"{d} AS (\n{_text(files[d])}\n)" for d in order[:-1]]
+    main = f"SELECT * FROM (\n{_text(files[name])}\n)"
     return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + main
