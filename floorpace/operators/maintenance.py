@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpace import schemas
-from floorpace.operators.daily import MEASURES
 from floorpace.operators.reports import weekly_productivity
 from floorpace.functions import week_start
 
