@@ -57,6 +57,16 @@ def credit_rows(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,
             .unionByName(out).unionByName(inn))
 
 
+def worker_day_spine(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,
+                     aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every (login, day) with a scan count or a log credit, before any worker filter.
+
+    The keys of all credits are made distinct in one aggregate, instead of
+    aggregating each measure and then merging four key sets.
+    """
+    return credit_rows(stored_box, stored_dest, log, aliases, rules).select("username", "day").distinct()
+
+
 def daily_measures(credits: DataFrame) -> DataFrame:
     """The four measures per (login, day); a credit with NULL pallets still makes a row."""
     return credits.groupBy("username", "day").agg(

@@ -85,8 +85,6 @@ def append_scans(stored: DataFrame, batch: DataFrame, kind: str, rules: Rules =
     """
     cols = [f.name for f in _raw_schema(kind).fields]
     batch = batch.select(*cols)
-    keyed = batch.filter(_keyed())
-    unkeyed = batch.filter(~_keyed())
     # Equal keys share the day (it derives from moved_at), so only the stored
     # days the batch touches are read: the range filter prunes day partitions.
     bounds = batch.agg(F.min(work_day("moved_at", zone)).alias("lo"),
@@ -95,9 +93,12 @@ def append_scans(stored: DataFrame, batch: DataFrame, kind: str, rules: Rules =
     if bounds is not None and bounds["lo"] is not None:
         known = known.filter(F.col("day").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
     known = known.select(*DEDUP_KEY)
-    # Keyed rows have no NULL key part, so a plain equi anti-join is exact.
-    fresh = keyed.join(known, DEDUP_KEY, "left_anti")
-    new_rows = first_of_each_key(fresh.unionByName(unkeyed), kind)
+    # Deduplicate the batch first: the aggregate combines repeats map-side, so
+    # the anti-join sees each key once however often it was uploaded. Keyed
+    # rows have no NULL key part, so a plain equi anti-join is exact.
+    winners = first_of_each_key(batch, kind)
+    keyed = winners.filter(_keyed()).join(known, DEDUP_KEY, "left_anti")
+    new_rows = keyed.select(*cols).unionByName(winners.filter(~_keyed()).select(*cols))
     return with_derived(new_rows, rules, zone).select(*[f.name for f in stored_schema(kind).fields])
 
 

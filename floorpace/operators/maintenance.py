@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from floorpace import schemas
 from floorpace.operators.reports import weekly_productivity
 from floorpace.functions import week_start
+from floorpace.operators.joins import derived_join
 
 KEY = ["username", "day"]
 
@@ -43,26 +44,27 @@ def orphan_rows(stored: DataFrame, current: DataFrame, window=None) -> DataFrame
 def upsert_snapshot(live: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh view rows into the surviving stored rows of a snapshot.
 
-    ``live`` are the stored rows that survive the orphan delete. A stored key
-    keeps its name, role and calendar fields; the fresh row brings the
-    measures, total, hours, rate, factor and ``computed_at``. Shuffled once on
-    (username, day) for the full outer join.
+    ``live`` are the stored rows that survive the orphan delete. A fresh row
+    whose key is stored keeps the stored name, role and calendar fields and
+    brings the measures, total, hours, rate, factor and ``computed_at``;
+    stored keys without a fresh row stay as they are. Each fresh row yields
+    exactly one row even when the view repeats a key (a schedule listing a
+    weekday twice), so refreshing a day again never multiplies it.
     """
-    o = live.withColumn("_stored", F.lit(True)).alias("o")
-    n = fresh.withColumn("_fresh", F.lit(True)).alias("n")
-    merged = o.join(n, KEY, "full_outer")
-    stored = F.col("o._stored").isNotNull()
-    matched = F.col("n._fresh").isNotNull()
     keep_old = ["name", "role", "weekday", "week", "month", "year"]
+    kept = (live.select(*KEY, F.lit(True).alias("_stored"),
+                        *[F.col(c).alias(f"_old_{c}") for c in keep_old])
+            .dropDuplicates(KEY))
+    stored = F.col("_stored").isNotNull()
 
     def pick(c: str) -> F.Column:
-        if c in KEY:
-            return F.col(c)
         if c in keep_old:
-            return F.when(stored, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c)
-        return F.when(matched, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
+            return F.when(stored, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
 
-    return _conform(merged.select(*[pick(f.name) for f in schemas.SNAPSHOT.fields]), schemas.SNAPSHOT)
+    touched = derived_join(fresh, kept, KEY, "left").select(*[pick(f.name) for f in schemas.SNAPSHOT.fields])
+    untouched = live.join(fresh.select(*KEY).distinct(), KEY, "left_anti")
+    return _conform(untouched.unionByName(_conform(touched, schemas.SNAPSHOT)), schemas.SNAPSHOT)
 
 
 def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, now,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorpace.operators.credits import pallets_in_daily, pallets_out_daily
 
 SCAN_ID = ["file_name", "line_no", "loaded_at"]
 
@@ -35,18 +34,3 @@ def moves_daily(stored: DataFrame) -> DataFrame:
     """
     return (countable(stored).groupBy(F.upper("username").alias("username"), "day")
             .agg(F.count(F.lit(1)).alias("n")))
-
-
-def worker_day_spine(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,
-                     aliases: DataFrame) -> DataFrame:
-    """Every (login, day) with a scan count or a log credit, before any worker filter."""
-    keys = [
-        moves_daily(stored_box).select("username", "day"),
-        moves_daily(stored_dest).select("username", "day"),
-        pallets_out_daily(log, aliases).select("username", "day"),
-        pallets_in_daily(log, aliases).select("username", "day"),
-    ]
-    spine = keys[0]
-    for k in keys[1:]:
-        spine = spine.unionByName(k)
-    return spine.distinct()

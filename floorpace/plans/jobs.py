@@ -72,7 +72,7 @@ def resolve_log_names(spark: SparkSession, folder: str) -> DataFrame:
 def worker_day_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Every login-day with any scan count or log credit."""
     w = Warehouse(spark, folder)
-    return measures.worker_day_spine(w.stored_box, w.stored_dest, w.shift_log, w.aliases)
+    return daily.worker_day_spine(w.stored_box, w.stored_dest, w.shift_log, w.aliases, w.rules)
 
 
 def effective_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from floorpace.operators.daily import daily_productivity
-from floorpace.operators.ingest import store_scans
+from floorpace.operators.ingest import store_scans, stored_schema, write_stored_scans
 from floorpace.settings import DEFAULT_RULES, Rules
 from floorpace.sources.shift_log import split_shift_log
 from floorpace.sources.tables import read_table
@@ -16,11 +16,16 @@ from floorpace.sources.tables import read_table
 class Warehouse:
     """The tables of a folder (``<name>.parquet`` each), read with fixed schemas.
 
-    Nothing is computed until an action runs; properties only build plans.
+    Stored scan tables are derived from the uploads unless ``stored_root``
+    names a folder where ``write_stored`` materialised them (``box/`` and
+    ``dest/``, partitioned by day); then they are read from there, and day
+    filters prune partitions. Nothing is computed until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
+                 stored_root: str | None = None):
         self.spark, self.folder, self.rules = spark, folder, rules
+        self.stored_root = stored_root.rstrip("/") if stored_root else None
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -36,13 +41,26 @@ class Warehouse:
     def dest_uploads(self) -> DataFrame:
         return self.table("dest_scans")
 
+    def _stored(self, kind: str) -> DataFrame:
+        if self.stored_root is None:
+            uploads = self.box_uploads if kind == "box" else self.dest_uploads
+            return store_scans(uploads, kind, self.rules)
+        schema = stored_schema(kind)
+        df = self.spark.read.schema(schema).parquet(f"{self.stored_root}/{kind}")
+        return df.select(*[f.name for f in schema.fields])
+
     @cached_property
     def stored_box(self) -> DataFrame:
-        return store_scans(self.box_uploads, "box", self.rules)
+        return self._stored("box")
 
     @cached_property
     def stored_dest(self) -> DataFrame:
-        return store_scans(self.dest_uploads, "dest", self.rules)
+        return self._stored("dest")
+
+    def write_stored(self, root: str) -> None:
+        """Materialise both stored scan tables under ``root``, partitioned by day."""
+        for kind, df in (("box", self.stored_box), ("dest", self.stored_dest)):
+            write_stored_scans(df, f"{root.rstrip('/')}/{kind}", mode="overwrite")
 
     @cached_property
     def _log_split(self):

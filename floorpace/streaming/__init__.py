@@ -4,6 +4,7 @@ from floorpace.streaming.uploads import (
     INBOX_SCHEMA,
     run_append_stream,
     run_daily_counts_stream,
+    run_discovery_stream,
     run_load_cycle_stream,
     upload_stream,
 )
@@ -12,6 +13,7 @@ __all__ = [
     "INBOX_SCHEMA",
     "run_append_stream",
     "run_daily_counts_stream",
+    "run_discovery_stream",
     "run_load_cycle_stream",
     "upload_stream",
 ]
