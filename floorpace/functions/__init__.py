@@ -8,6 +8,7 @@ from floorpace.functions.rules import (
     in_shift,
     moves_per_hour,
     pool_rate,
+    ratio_2dp,
     valid_move,
     wall_clock,
     week_start,
@@ -23,6 +24,7 @@ __all__ = [
     "in_shift",
     "moves_per_hour",
     "pool_rate",
+    "ratio_2dp",
     "valid_move",
     "wall_clock",
     "week_start",

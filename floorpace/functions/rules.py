@@ -99,6 +99,17 @@ def moves_per_hour(total, hours, scale_type: T.DecimalType = T.DecimalType(8, 2)
     return F.when(_col(hours) > 0, exact).otherwise(F.lit(0).cast(scale_type))
 
 
+def ratio_2dp(numerator, denominator) -> Column:
+    """numerator / denominator of two integer columns, rounded half away from zero
+    to 2 places, exactly (decimal(20,2)); NULL when the denominator is not positive."""
+    n = _col(numerator).cast("long")
+    d = F.when(_col(denominator) > 0, _col(denominator).cast("long"))
+    num = F.abs(n) * F.lit(200) + d
+    den = d * F.lit(2)
+    hundredths = F.signum(n).cast("long") * ((num - F.pmod(num, den)) / den).cast("long")
+    return (hundredths.cast(T.DecimalType(22, 0)) / F.lit(100)).cast(T.DecimalType(20, 2))
+
+
 def bonus_period_start(day, rules: Rules = DEFAULT_RULES) -> Column:
     """First day of the bonus period holding the day (periods start on the 16th)."""
     shift = rules.period_start_day - 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from floorpace.functions import bonus_period_end, bonus_period_start, moves_per_hour, week_start
+from floorpace.functions import bonus_period_end, bonus_period_start, moves_per_hour, ratio_2dp, week_start
 from floorpace.operators.daily import MEASURES
 from floorpace.operators.joins import derived_join, lookup_join
 from floorpace.settings import DEFAULT_RULES, Rules
@@ -146,3 +146,20 @@ def bonus_ranking(totals: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_
     ranked = lookup_join(ranked, names, "username", "left", rules)
     return (ranked.select("period_start", "period_end", "username", "name", "total_moves", "days", "rank")
             .orderBy("period_start", "rank", "username"))
+
+
+def hourly_moves_profile(stored_box: DataFrame, stored_dest: DataFrame) -> DataFrame:
+    """Valid moves by scan kind, ISO weekday and hour of day, for staffing.
+
+    ``moves`` counts valid stored scans (in or out of the shift); ``days`` is
+    the number of dates with such scans in that weekday and hour, so
+    ``moves_per_day`` is the typical load of that hour. Two plain aggregates:
+    (kind, day, hour) first, then the profile.
+    """
+    s = (stored_box.select(F.lit("box").alias("kind"), "day", "moved_at", "is_valid")
+         .unionByName(stored_dest.select(F.lit("dest").alias("kind"), "day", "moved_at", "is_valid")))
+    per_day = (s.filter("is_valid").groupBy("kind", "day", F.hour("moved_at").alias("hour"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_day.groupBy("kind", (F.weekday("day") + 1).cast("int").alias("weekday"), "hour")
+            .agg(F.sum("_n").cast("long").alias("moves"), F.count(F.lit(1)).alias("days"))
+            .withColumn("moves_per_day", ratio_2dp("moves", "days")))

@@ -326,3 +326,9 @@ def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
     staff, deleted, _ = bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))
     evaluations = bonus.cascade_evaluations(upsert_evaluations(spark, folder), deleted)
     return bonus.bonus_payouts(totals, w.workers, staff, evaluations, upsert_pools(spark, folder), w.rules)
+
+
+def hourly_moves_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid moves by kind, weekday and hour of day."""
+    w = Warehouse(spark, folder)
+    return reports.hourly_moves_profile(w.stored_box, w.stored_dest)
