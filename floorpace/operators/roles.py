@@ -75,7 +75,11 @@ def suggest_roles(model: PipelineModel, features: DataFrame, workers: DataFrame,
 
 def suggest_pending_roles(stored_box: DataFrame, stored_dest: DataFrame, workers: DataFrame,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Train on active workers' roles and suggest one for each pending worker."""
-    features = role_features(stored_box, stored_dest).cache()
+    """Train on active workers' roles and suggest one for each pending worker.
+
+    The features are aggregated once for training (the forest keeps its own
+    copy of its input while it fits) and again when the suggestions are read.
+    """
+    features = role_features(stored_box, stored_dest)
     model = train_role_model(labelled(features, workers, rules))
     return suggest_roles(model, features, workers, rules)
