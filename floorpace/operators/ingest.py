@@ -17,6 +17,7 @@ from floorpace.functions import in_shift, valid_move, work_day
 from floorpace.settings import DEFAULT_RULES, Rules
 
 DEDUP_KEY = ["lpn", "from_loc", "to_loc", "username", "moved_at"]
+DERIVED_COLS = ["in_shift", "is_valid", "day"]
 ARRIVAL_ORDER = ["loaded_at", "file_name", "line_no"]
 ROW_ID = ["file_name", "line_no", "loaded_at"]
 
@@ -47,16 +48,19 @@ def _keyed() -> F.Column:
     return cond
 
 
-def first_of_each_key(scans: DataFrame, kind: str) -> DataFrame:
+def first_of_each_key(scans: DataFrame, kind: str, keep=None) -> DataFrame:
     """Keep the earliest-arriving row of every dedup key; NULL-key rows pass.
 
     The winner is chosen with a min over a struct led by the arrival order, a
     plain aggregate: Spark combines map-side before the shuffle, so a key
     repeated millions of times (a file uploaded many times) costs one row per
-    task instead of one hot group.
+    task instead of one hot group. ``keep`` limits the other columns carried
+    with the winner (default: all); the key and arrival columns always come.
     """
-    cols = [f.name for f in _raw_schema(kind).fields]
-    rest = [c for c in cols if c not in DEDUP_KEY and c not in ARRIVAL_ORDER]
+    every = [f.name for f in _raw_schema(kind).fields]
+    rest = [c for c in every if c not in DEDUP_KEY and c not in ARRIVAL_ORDER
+            and (keep is None or c in keep)]
+    cols = [c for c in every if c in DEDUP_KEY or c in ARRIVAL_ORDER or c in rest]
     keyed = scans.filter(_keyed())
     unkeyed = scans.filter(~_keyed())
     winners = (
@@ -68,10 +72,16 @@ def first_of_each_key(scans: DataFrame, kind: str) -> DataFrame:
 
 
 def store_scans(uploads: DataFrame, kind: str, rules: Rules = DEFAULT_RULES,
-                zone: str | None = None) -> DataFrame:
-    """The stored scan table of one kind from every upload row."""
-    stored = first_of_each_key(uploads, kind)
-    return with_derived(stored, rules, zone).select(*[f.name for f in stored_schema(kind).fields])
+                zone: str | None = None, keep=None) -> DataFrame:
+    """The stored scan table of one kind from every upload row.
+
+    With ``keep=()`` only the key, arrival and derived columns are produced:
+    the identity of every stored row at a fraction of the sorting work, for
+    jobs that never look at products, owners or marks.
+    """
+    stored = first_of_each_key(uploads, kind, keep)
+    return with_derived(stored, rules, zone).select(
+        *[f.name for f in stored_schema(kind).fields if f.name in stored.columns or f.name in DERIVED_COLS])
 
 
 def append_scans(stored: DataFrame, batch: DataFrame, kind: str, rules: Rules = DEFAULT_RULES,

@@ -42,7 +42,7 @@ def dest_moves_daily(spark: SparkSession, folder: str) -> DataFrame:
 def countable_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored scan of either kind that counts toward productivity."""
     w = Warehouse(spark, folder)
-    return measures.countable_moves(w.stored_box, w.stored_dest)
+    return measures.countable_moves(w.stored_keys("box"), w.stored_keys("dest"))
 
 
 def outbound_credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def record_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """One load-log row per scan upload."""
     w = Warehouse(spark, folder)
-    return quality.load_log(w.box_uploads, w.dest_uploads, w.stored_box, w.stored_dest)
+    return quality.load_log(w.box_uploads, w.dest_uploads, w.stored_keys("box"), w.stored_keys("dest"))
 
 
 def unresolved_log_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,8 +289,8 @@ def purge_history(spark: SparkSession, folder: str, cutoff) -> DataFrame:
     """Stored scans of both kinds kept by a purge at ``cutoff``."""
     w = Warehouse(spark, folder)
     cols = ["file_name", "line_no", "loaded_at", "day"]
-    box = maintenance.purge_history(w.stored_box, cutoff).select(F.lit("box").alias("kind"), *cols)
-    dest = maintenance.purge_history(w.stored_dest, cutoff).select(F.lit("dest").alias("kind"), *cols)
+    box = maintenance.purge_history(w.stored_keys("box"), cutoff).select(F.lit("box").alias("kind"), *cols)
+    dest = maintenance.purge_history(w.stored_keys("dest"), cutoff).select(F.lit("dest").alias("kind"), *cols)
     return box.unionByName(dest)
 
 

@@ -41,14 +41,18 @@ class Warehouse:
     def dest_uploads(self) -> DataFrame:
         return self.table("dest_scans")
 
-    def _stored(self, kind: str) -> DataFrame:
+    def _stored(self, kind: str, keep=None) -> DataFrame:
         if self.stored_root is None:
             uploads = self.box_uploads if kind == "box" else self.dest_uploads
-            return store_scans(uploads, kind, self.rules)
+            return store_scans(uploads, kind, self.rules, keep=keep)
         schema = stored_schema(kind)
         df = self.spark.read.schema(schema).parquet(f"{self.stored_root}/{kind}")
         return df.select(*[f.name for f in schema.fields])
 
+    def stored_keys(self, kind: str) -> DataFrame:
+        """Stored scans of a kind with key, arrival and derived columns only."""
+        return self._stored(kind, keep=())
+
     @cached_property
     def stored_box(self) -> DataFrame:
         return self._stored("box")
