@@ -10,13 +10,12 @@ replaces every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorpace import schemas
 from floorpace.operators.reports import weekly_productivity
 from floorpace.functions import week_start
-from floorpace.operators.joins import derived_join
 
 KEY = ["username", "day"]
 
@@ -41,30 +40,57 @@ def orphan_rows(stored: DataFrame, current: DataFrame, window=None) -> DataFrame
     return orphans.select(*KEY, flag.alias("in_window"))
 
 
-def upsert_snapshot(live: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge fresh view rows into the surviving stored rows of a snapshot.
+KEEP_STORED = ["name", "role", "weekday", "week", "month", "year"]
 
-    ``live`` are the stored rows that survive the orphan delete. A fresh row
-    whose key is stored keeps the stored name, role and calendar fields and
-    brings the measures, total, hours, rate, factor and ``computed_at``;
-    stored keys without a fresh row stay as they are. Each fresh row yields
-    exactly one row even when the view repeats a key (a schedule listing a
-    weekday twice), so refreshing a day again never multiplies it.
+
+def merge_snapshot(old: DataFrame, fresh: DataFrame, view_keys: DataFrame | None = None,
+                   survives: F.Column | None = None) -> DataFrame:
+    """Next snapshot state from stored rows, fresh view rows and the view's keys.
+
+    In one pass partitioned by (username, day):
+
+    * every fresh row is kept; when its key is stored it takes the stored
+      name, role and calendar fields, and brings the measures, total, hours,
+      rate, factor and ``computed_at``;
+    * a stored row whose key has no fresh row is kept if its key is still in
+      the view (the fresh keys plus ``view_keys``, if given) or if
+      ``survives`` holds for it; otherwise it is an orphan and goes.
+
+    Each fresh row yields exactly one row even when the view repeats a key (a
+    schedule listing a weekday twice), so refreshing a day again never
+    multiplies it. A key holds a handful of rows, so the window sorts small
+    groups; one exchange replaces the joins an upsert would need.
     """
-    keep_old = ["name", "role", "weekday", "week", "month", "year"]
-    kept = (live.select(*KEY, F.lit(True).alias("_stored"),
-                        *[F.col(c).alias(f"_old_{c}") for c in keep_old])
-            .dropDuplicates(KEY))
-    stored = F.col("_stored").isNotNull()
+    cols = [f.name for f in schemas.SNAPSHOT.fields]
+    tag = F.col("_tag")
+    flag = survives if survives is not None else F.lit(False)
+    stored = old.withColumn("_survives", flag)
+    parts = [stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SNAPSHOT.fields],
+                           F.coalesce(F.col("_survives"), F.lit(False)).alias("_survives"))
+             .withColumn("_tag", F.lit(0)),
+             _conform(fresh, schemas.SNAPSHOT).withColumn("_tag", F.lit(1)).withColumn("_survives", F.lit(True))]
+    if view_keys is not None:
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SNAPSHOT.fields if f.name not in KEY]
+        parts.append(view_keys.select(*KEY, *blank).select(*cols).withColumn("_tag", F.lit(2))
+                     .withColumn("_survives", F.lit(False)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    by_key = Window.partitionBy(*KEY)
+    has_fresh = F.max((tag == 1).cast("int")).over(by_key) == 1
+    has_stored = F.max((tag == 0).cast("int")).over(by_key) == 1
+    in_view = F.max((tag >= 1).cast("int")).over(by_key) == 1
+    kept_stored = (tag == 0) & ~has_fresh & (in_view | F.col("_survives"))
+    stored_value = {c: F.first(F.when(tag == 0, F.col(c)), ignorenulls=True).over(by_key) for c in KEEP_STORED}
+    marked = rows.withColumns({"_keep": (tag == 1) | kept_stored, "_use_stored": (tag == 1) & has_stored,
+                               **{f"_stored_{c}": v for c, v in stored_value.items()}})
 
     def pick(c: str) -> F.Column:
-        if c in keep_old:
-            return F.when(stored, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c)
+        if c in KEEP_STORED:
+            return F.when(F.col("_use_stored"), F.col(f"_stored_{c}")).otherwise(F.col(c)).alias(c)
         return F.col(c)
 
-    touched = derived_join(fresh, kept, KEY, "left").select(*[pick(f.name) for f in schemas.SNAPSHOT.fields])
-    untouched = live.join(fresh.select(*KEY).distinct(), KEY, "left_anti")
-    return _conform(untouched.unionByName(_conform(touched, schemas.SNAPSHOT)), schemas.SNAPSHOT)
+    return _conform(marked.filter("_keep").select(*[pick(c) for c in cols]), schemas.SNAPSHOT)
 
 
 def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, now,
@@ -82,17 +108,15 @@ def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, n
     """
     lo, hi = clamp_range(start, end, today)
     d = _conform(daily.withColumn("computed_at", F.lit(now).cast("timestamp_ntz")), schemas.SNAPSHOT)
-    old = _conform(snapshot, schemas.SNAPSHOT)
     in_range = F.col("day").between(lo, hi)
     if orphan_scope == "all":
-        live = old.join(d.select(*KEY), KEY, "left_semi")
+        survives = F.lit(False)
     elif orphan_scope == "window":
-        live = (old.filter(in_range).join(d.select(*KEY), KEY, "left_semi")
-                .unionByName(old.filter(~in_range)))
+        survives = ~in_range
     else:
         raise ValueError("orphan_scope must be 'all' or 'window'")
     new = d.filter(in_range)
-    return upsert_snapshot(live, new), new
+    return merge_snapshot(snapshot, new, d.select(*KEY), survives), new
 
 
 def refresh_detail(detail: DataFrame, daily: DataFrame, start, end, now) -> tuple[DataFrame, DataFrame]:
