@@ -7,7 +7,7 @@ pass its own values without touching code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class Rules:
     # that must not be used as examples.
     scanning_roles: tuple = ("RECEPCIONISTA", "GRUERO", "OPERARIO")
     shared_logins: tuple = ("GRUA01", "RECEP01")
-    statuses: tuple = field(default=("activo", "pendiente", "inactivo"))
+    # Every valid worker status (the audit flags any other value).
+    statuses: tuple = ("activo", "pendiente", "inactivo")
 
 
 DEFAULT_RULES = Rules()
