@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorpace.llm.shingles import shingles
+from floorpace.llm.shingles import let, shingles
 
 SIZE = 128
 SHINGLE_WORDS = 5
@@ -59,9 +59,8 @@ def merge_groups(df: DataFrame, by: list[str], sketch: str, size: int = SIZE) ->
 
 def resemblance(a: Column, b: Column, size: int = SIZE) -> Column:
     """Estimated share of distinct shingles that two texts have in common (Jaccard), 0 to 1."""
-    both = merge(a, b, size)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(common / F.size(both))
+    return let(merge(a, b, size), lambda both: F.when(F.size(both) == 0, F.lit(1.0)).otherwise(
+        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)))
 
 
 def distinct_shingles(sketch: Column, size: int = SIZE) -> Column:

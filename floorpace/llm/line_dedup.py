@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpace.llm.shingles import let
+
 WINDOW_LINES = 3
 
 
@@ -29,11 +31,10 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     lines = F.split("text", "\n")
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     trimmed = F.transform(lines, lambda x: F.trim(x))
-    starts = F.sequence(F.lit(0), F.size("l") - width)
-    keys = F.transform(starts, lambda i: F.when(
-        F.exists(F.slice("l", i + 1, width), lambda x: x != ""), F.xxhash64(F.slice("l", i + 1, width))))
-    windows = (rows.select("doc_id", "text_hash", trimmed.alias("l")).filter(F.size("l") >= width)
-               .select("doc_id", "text_hash", F.posexplode(keys).alias("at", "window")).filter("window is not null"))
+    keys = let(trimmed, lambda l: F.when(F.size(l) >= width, F.transform(
+        F.sequence(F.lit(0), F.size(l) - width), lambda i: F.when(
+            F.exists(F.slice(l, i + 1, width), lambda x: x != ""), F.xxhash64(F.slice(l, i + 1, width))))))
+    windows = rows.select("doc_id", "text_hash", F.posexplode(keys).alias("at", "window")).filter("window is not null")
     place = F.struct("doc_id", "text_hash", "at")
     # Aggregated before the shuffle, so a passage that most documents share is a row for each task.
     repeated = (windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -185,6 +185,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return named.join(ids, "class_key").select("doc_id", "text_key", "class_id", "class_key", "class_rows")
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The documents with all their columns, one for each class of near-duplicates: that of the smallest doc_id.
+
+    Of rows that also repeat the doc_id, one stays.
+    """
+    found = near_duplicates(docs)
+    kept = found.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select(
+        F.col("k.doc_id").alias("__id"), F.col("k.text_key").alias("__key"))
+    key = F.unhex(F.md5(F.coalesce(docs["text"], F.lit(""))))
+    first = docs.join(kept, docs["doc_id"].eqNullSafe(kept["__id"]) & (key == kept["__key"]), "left_semi")
+    repeated = first.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("__id"))
+    if repeated.isEmpty():
+        return first
+    again = docs["doc_id"].eqNullSafe(repeated["__id"])
+    return first.join(repeated, again, "left_anti").unionByName(
+        first.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder with its class of near-duplicates."""
     found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -25,12 +25,13 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpace.llm.shingles import let, shingles
 from floorpace.shared import stored
 
 #: Labelled documents that choose the words, and documents that train the classifier, at most (drawn by a hash of their text).
 LABELLED_ROWS, TRAINING_ROWS = 20_000, 20_000
-#: Words and word beginnings in all lists together, and the least G-test statistic that lets one in.
-TERMS, LEAST_EVIDENCE = 2000, 12.0
+#: Words and word beginnings in all lists together, and the G-test statistic that lets one in: at least, and as a share of the best one's.
+TERMS, LEAST_EVIDENCE, EVIDENCE_SHARE = 2000, 12.0, 0.05
 #: Lists of words and of beginnings; each list is one voter.
 LISTS = 5
 BEGINNINGS = (3, 4, 5)
@@ -61,6 +62,20 @@ def sampled(df: DataFrame, rows: int) -> DataFrame:
     return df.filter(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def without_copies(df: DataFrame) -> DataFrame:
+    """One text of each group of much alike ones, or a learner takes the words of a copied text for toxic or clean.
+
+    Texts count as alike if one of three minimum shingle hashes agrees; each of
+    them also drops a few texts that only share a passage.
+    """
+    lowest = let(shingles(F.col("text")), lambda s: F.array(*[
+        F.array_min(F.transform(s, lambda h, k=k: F.xxhash64(h, F.lit(k)))) for k in range(3)]))
+    out = stored(df.select(*df.columns, lowest.alias("__lowest")), "sample")
+    for k in range(3):
+        out = out.withColumn(f"__m{k}", F.col("__lowest")[k]).dropDuplicates([f"__m{k}"])
+    return out.select(*df.columns)
+
+
 def choose_terms(labelled: DataFrame) -> list[tuple[str, float]]:
     """The terms that tell toxic texts best, with their evidence; ``labelled`` has text and toxic (0 or 1)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,7 +92,8 @@ def choose_terms(labelled: DataFrame) -> list[tuple[str, float]]:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .filter("toxic > 2 and toxic > clean").orderBy(F.desc(F.col("toxic") - F.col("clean")), "term").limit(20 * TERMS))
     scored = [(r.term, evidence(r.toxic, r.clean, totals.get(1, 0), totals.get(0, 0))) for r in counts.collect()]
-    return sorted((x for x in scored if x[1] >= LEAST_EVIDENCE), key=lambda x: (-x[1], x[0]))[:TERMS]
+    least = max(LEAST_EVIDENCE, EVIDENCE_SHARE * max((g for _, g in scored), default=0.0))
+    return sorted((x for x in scored if x[1] >= least), key=lambda x: (-x[1], x[0]))[:TERMS]
 
 
 def voting_lists(chosen: list[tuple[str, float]]) -> dict[str, int]:
@@ -171,7 +187,7 @@ def train(docs: DataFrame, labelled: DataFrame) -> tuple[dict[str, float], float
     classifier calls everything clean.
     """
     labelled = labelled.filter("toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
-    labelled = stored(sampled(labelled, LABELLED_ROWS), "labelled")
+    labelled = stored(without_copies(sampled(labelled, LABELLED_ROWS)), "labelled")
     chosen = choose_terms(labelled)
     lists = voting_lists(chosen)
     vocabulary = sorted(lists)
@@ -196,7 +212,7 @@ def train(docs: DataFrame, labelled: DataFrame) -> tuple[dict[str, float], float
     def example(text: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"label": [label.get(votes(t, lists), 0.0) for t in text], "terms": [sorted(terms(t) & lists.keys()) for t in text]})
 
-    rows = sampled(docs.select("text"), TRAINING_ROWS).select(example("text").alias("e")).select("e.*")
+    rows = without_copies(sampled(docs.select("text"), TRAINING_ROWS)).select(example("text").alias("e")).select("e.*")
     # Few distinct sets of terms remain; each counts once as toxic and once as clean, by its label.
     rows = rows.groupBy("terms").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     rows = stored(rows.select("terms", F.explode(F.array(*[F.struct(F.lit(float(y)).alias("label"), F.col(c).alias("weight")) for y, c in ((1, "toxic"), (0, "clean"))])).alias("l"))
@@ -204,7 +220,7 @@ def train(docs: DataFrame, labelled: DataFrame) -> tuple[dict[str, float], float
     if rows.select("label").distinct().count() < 2:
         return {}, -10.0
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True).transform(rows)
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=60).fit(vectors)
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=60).fit(vectors)
     return dict(zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True)), float(fitted.intercept)
 
 
