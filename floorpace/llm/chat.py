@@ -48,7 +48,7 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """The role and text of each turn of a formatted string."""
     at = 0
     while at < len(formatted):
-        head = formatted.index("|>\n", at)
+        head = formatted.index("|>\n", at + 2)
         end = formatted.index(END, head)
         yield unescape(formatted[at + 2:head]), unescape(formatted[head + 3:end])
         at = end + len(END)

@@ -15,6 +15,8 @@ count.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +88,9 @@ def from_text(sketch: Column) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.length(sketch), F.lit(1)), F.lit(16))
     # conv() gives the unsigned value; as a decimal it wraps back to the signed one.
     unsigned = F.transform(starts, lambda i: F.conv(F.substr(sketch, i, F.lit(16)), 16, 10).cast("decimal(20,0)"))
+    half = F.lit(Decimal(2**63))
     return F.when(F.length(sketch) == 0, F.array().cast("array<bigint>")).otherwise(F.transform(
-        unsigned, lambda v: F.when(v >= F.lit(2**63), v - F.lit(2**64)).otherwise(v).cast("bigint")))
+        unsigned, lambda v: F.when(v < half, v).otherwise(v - half - half).cast("bigint")))
 
 
 def compare_versions(texts: DataFrame) -> DataFrame:
