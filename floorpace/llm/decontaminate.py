@@ -34,9 +34,9 @@ NUMBER, NAME, UNIT = "#", "@", "~"
 def template_words(text: Column) -> Column:
     """The words of a text in lower case; values of placeholders start with their type's sign."""
     t = F.regexp_replace(F.coalesce(text, F.lit("")), r"[#@~]", " ")
-    t = F.regexp_replace(t, r"(?<=[\p{Ll},;] )(\p{Lu}\p{L}+)", NAME + "$1")
-    t = F.regexp_replace(t, rf"(?<![\p{{L}}\p{{N}}])(\p{{N}}+)(?:[.,](\p{{N}}+))*(?:\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))?",
-                         f" {NUMBER}$1_$2 {UNIT}$3 ")
+    t = F.regexp_replace(t, r"(\p{Lu}(?<=[\p{Ll},;] .)\p{L}+)", NAME + "$1")
+    number = rf"(\p{{N}}(?<![\p{{L}}\p{{N}}].)\p{{N}}*)(?:[.,](\p{{N}}+))*(?:\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))?"
+    t = F.when(t.rlike(r"\p{N}"), F.regexp_replace(t, number, f" {NUMBER}$1_$2 {UNIT}$3 ")).otherwise(t)
     return F.filter(F.split(F.lower(t), r"[^\p{L}\p{N}#@~_]+"), lambda w: ~w.isin("", "_", UNIT, NUMBER, NAME))
 
 
@@ -45,7 +45,9 @@ def _windows(df: DataFrame, keep: list[Column], prefix: str, width: int) -> Data
     is_value = lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT)
     kind = lambda w: F.when(is_value(w), F.xxhash64(F.substring(w, 1, 1))).otherwise(F.xxhash64(w))
     words = df.select(*keep, template_words(F.col("text")).alias("words"))
-    return (words.select("*", F.posexplode(windows(F.transform("words", kind), width)).alias(f"{prefix}_at", "window")))
+    # As a column of its own, the array is exploded and joined in one compiled loop that copies the words for hits only.
+    listed = words.select("*", windows(F.transform("words", kind), width).alias("windows"))
+    return listed.select(*words.columns, F.posexplode("windows").alias(f"{prefix}_at", "window"))
 
 
 def _values(at: str, words: str, width: int) -> Column:
