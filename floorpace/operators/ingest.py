@@ -56,19 +56,20 @@ def first_of_each_key(scans: DataFrame, kind: str, keep=None) -> DataFrame:
     repeated millions of times (a file uploaded many times) costs one row per
     task instead of one hot group. ``keep`` limits the other columns carried
     with the winner (default: all); the key and arrival columns always come.
+    A row with a NULL in its key is told apart by its place in its upload, so one
+    aggregate over one read serves both.
     """
     every = [f.name for f in _raw_schema(kind).fields]
     rest = [c for c in every if c not in DEDUP_KEY and c not in ARRIVAL_ORDER
             and (keep is None or c in keep)]
     cols = [c for c in every if c in DEDUP_KEY or c in ARRIVAL_ORDER or c in rest]
-    keyed = scans.filter(_keyed())
-    unkeyed = scans.filter(~_keyed())
+    own_place = F.when(~_keyed(), F.struct(*ARRIVAL_ORDER)).alias("_place")
     winners = (
-        keyed.groupBy(*DEDUP_KEY)
+        scans.groupBy(*DEDUP_KEY, own_place)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("w"))
         .select(*DEDUP_KEY, *[F.col(f"w.{c}").alias(c) for c in ARRIVAL_ORDER + rest])
     )
-    return winners.select(*cols).unionByName(unkeyed.select(*cols))
+    return winners.select(*cols)
 
 
 def store_scans(uploads: DataFrame, kind: str, rules: Rules = DEFAULT_RULES,

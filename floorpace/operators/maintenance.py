@@ -30,8 +30,8 @@ def clamp_range(start, end, today) -> tuple[F.Column, F.Column]:
 
 
 def orphan_rows(stored: DataFrame, current: DataFrame, window=None) -> DataFrame:
-    """Stored worker-days the daily view no longer yields, flagged if in the window."""
-    orphans = stored.select(*KEY).join(current.select(*KEY), KEY, "left_anti")
+    """Stored worker-days the daily view no longer yields, each once, flagged if in the window."""
+    orphans = stored.select(*KEY).distinct().join(current.select(*KEY), KEY, "left_anti")
     if window is None:
         flag = F.lit(False)
     else:

@@ -1,29 +1,26 @@
--- Daily productivity written as a key spine with four left-joined measures.
-WITH box AS (SELECT * FROM box_moves_daily),
-dest AS (SELECT * FROM dest_moves_daily),
-pout AS (SELECT username, day, pallets_out AS n FROM pallets_out_daily),
-pin AS (SELECT username, day, pallets_in AS n FROM pallets_in_daily),
-spine AS (
-  SELECT username, day FROM box UNION SELECT username, day FROM dest
-  UNION SELECT username, day FROM pout UNION SELECT username, day FROM pin),
-sched AS (
-  SELECT weekday, round(shift_hours * efficiency, 2)::DECIMAL(5,2) AS h FROM work_schedule),
-base AS (
-  SELECT s.username, w.name, w.role, w.equipment, w.factor, s.day,
-         isodow(s.day)::INT AS weekday, week(s.day)::INT AS week,
-         month(s.day)::INT AS month, year(s.day)::INT AS year,
-         coalesce(b.n, 0)::BIGINT AS box_moves, coalesce(d.n, 0)::BIGINT AS dest_moves,
-         coalesce(o.n, 0)::BIGINT AS pallets_out, coalesce(i.n, 0)::BIGINT AS pallets_in
-  FROM spine s
-  JOIN workers w ON upper(w.username) = s.username AND w.status = 'activo'
-  LEFT JOIN box b ON b.username = s.username AND b.day = s.day
-  LEFT JOIN dest d ON d.username = s.username AND d.day = s.day
-  LEFT JOIN pout o ON o.username = s.username AND o.day = s.day
-  LEFT JOIN pin i ON i.username = s.username AND i.day = s.day),
-tot AS (SELECT *, box_moves + dest_moves + pallets_out + pallets_in AS total_moves FROM base)
-SELECT t.*, sc.h AS effective_hours,
-       CASE WHEN sc.h > 0
-            THEN (sign(t.total_moves) * ((20000 * abs(t.total_moves) + (sc.h * 100)::BIGINT)
-                  // (2 * (sc.h * 100)::BIGINT)) / 100)::DECIMAL(8,2)
+-- Every credit is one labelled amount; a single grouping sums the labels per worker and day.
+WITH credits AS (
+  SELECT username, day, 'box' AS label, n AS amount FROM box_moves_daily
+  UNION ALL SELECT username, day, 'dest', n FROM dest_moves_daily
+  UNION ALL SELECT username, day, 'out', pallets_out FROM pallets_out_daily
+  UNION ALL SELECT username, day, 'in', pallets_in FROM pallets_in_daily),
+days AS (
+  SELECT username, day,
+         coalesce(sum(amount) FILTER (label = 'box'), 0)::BIGINT AS box_moves,
+         coalesce(sum(amount) FILTER (label = 'dest'), 0)::BIGINT AS dest_moves,
+         coalesce(sum(amount) FILTER (label = 'out'), 0)::BIGINT AS pallets_out,
+         coalesce(sum(amount) FILTER (label = 'in'), 0)::BIGINT AS pallets_in,
+         coalesce(sum(amount), 0)::BIGINT AS total_moves
+  FROM credits GROUP BY ALL),
+timed AS (
+  SELECT days.*, (round(shift_hours * efficiency, 2) * 100)::BIGINT AS hundredths,
+         round(shift_hours * efficiency, 2)::DECIMAL(5,2) AS effective_hours
+  FROM days LEFT JOIN work_schedule ON weekday = isodow(day))
+SELECT timed.username, name, role, equipment, factor, day, isodow(day)::INT AS weekday, week(day)::INT AS week,
+       month(day)::INT AS month, year(day)::INT AS year, box_moves, dest_moves, pallets_out, pallets_in, total_moves,
+       effective_hours,
+       -- Half-up to two places in whole numbers, away from zero.
+       CASE WHEN hundredths > 0
+            THEN (sign(total_moves) * ((20000 * abs(total_moves) + hundredths) // (2 * hundredths)) / 100)::DECIMAL(8,2)
             ELSE 0::DECIMAL(8,2) END AS moves_per_hour
-FROM tot t LEFT JOIN sched sc ON sc.weekday = t.weekday
+FROM timed JOIN workers ON upper(workers.username) = timed.username AND status = 'activo'
