@@ -27,7 +27,7 @@ from floorpace.shared import new_folder
 #: First four bytes of the frame that holds the dictionary, and an empty frame to skip.
 DICTIONARY_FRAME = bytes.fromhex("5d2a4d18")
 EMPTY_FRAME = bytes.fromhex("502a4d1800000000")
-#: The dictionary is built from this many records at most, cut to so many bytes each.
+#: The dictionary is built from about this many records at most, cut to so many bytes each.
 SAMPLE_RECORDS, SAMPLE_BYTES = 2000, 20_000
 DICTIONARY_BYTES = 64_000
 #: Payload bytes of one archive, on average.
@@ -110,8 +110,10 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
     digest = F.unhex(F.sha1(payload))
-    size = pages.agg(F.sum(F.octet_length(payload))).first()[0]
-    sample = pages.orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS)
+    size, rows = pages.agg(F.sum(F.octet_length(payload)), F.count("*")).first()
+    # Drawn by a hash, so that the tasks send the driver no more than the sample.
+    share = int(min(1.0, SAMPLE_RECORDS / max(1, rows)) * 1_000_000)
+    sample = pages.filter(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share)
     sample = sample.select("page_id", "url", F.substring(payload, 1, SAMPLE_BYTES).alias("html")).collect()
     dictionary = build_dictionary([record(r.page_id, r.url, r.html.encode()[:SAMPLE_BYTES], None) for r in sample])
 
