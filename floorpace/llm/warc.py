@@ -33,6 +33,8 @@ DICTIONARY_BYTES = 64_000
 #: Payload bytes of one archive, on average.
 ARCHIVE_BYTES = 64_000_000
 LEVEL = 6
+#: Compressed bytes that the reader takes at once.
+PIECE_BYTES = 16_384
 
 _ID = "<urn:page:{}>"
 _SPACE = re.compile(r"[\x00-\x20\x7f]")
@@ -93,10 +95,15 @@ def frames(data: bytes) -> Iterator[bytes]:
         if data[at:at + 1] != b"\x28":  # a frame to skip
             at += 8 + int.from_bytes(data[at + 4:at + 8], "little")
             continue
-        one = reader.decompressobj()
-        out = one.decompress(memoryview(data)[at:])
-        at = len(data) - len(one.unused_data)
-        yield out
+        # Fed in pieces: what follows a frame's end is copied, and that mustn't be the rest of the archive.
+        one, out = reader.decompressobj(), []
+        while not one.eof:
+            if at >= len(data):
+                raise ValueError("the archive ends inside a record")
+            out.append(one.decompress(data[at:at + PIECE_BYTES]))
+            at += PIECE_BYTES
+        at = min(at, len(data)) - len(one.unused_data)
+        yield b"".join(out)
 
 
 def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:

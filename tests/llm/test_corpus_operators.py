@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -34,6 +35,19 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_archives(spark, f"{scratch}/b").count() == 0
 
 
+def test_records_of_any_length_are_read_alone():
+    """Random bytes don't compress, so the frames end before, at and after the reader's pieces."""
+    r = random.Random(3)
+    records = [r.randbytes(n) for n in (0, 1, 700, warc.PIECE_BYTES - 12, warc.PIECE_BYTES, 3 * warc.PIECE_BYTES, 5)]
+    dictionary = warc.build_dictionary(records)
+    writer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    archive = warc.DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary
+    archive += b"".join(writer.compress(x) + warc.EMPTY_FRAME for x in records)
+    assert list(warc.frames(archive)) == records
+    with pytest.raises(ValueError, match="inside a record"):
+        list(warc.frames(archive[:-12]))
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     r = random.Random(1)
     rows = [(i, "x" * int(r.lognormvariate(5, 1)), None, None) for i in range(3000)] + [(7, None, None, None), (7, "", None, None), (None, "n", None, None)]
