@@ -89,6 +89,30 @@ def load_log(box: DataFrame, dest: DataFrame, stored_box: DataFrame,
                     "first_day", "last_day"))
 
 
+def upload_durations(box: DataFrame, dest: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per upload: who loaded it, its rows, and how long the attempt that finished took.
+
+    The first finish counts, with the latest start up to it, so waiting between
+    a failed attempt and the next is left out. Refused files have events but no
+    rows; uploads without events have no times.
+    """
+    key = ["kind", "file_name", "loaded_at"]
+    scans = _kinds(box, dest, key[1:]).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    # An upload has a start for each attempt, so the list stays short.
+    starts = F.collect_list(F.when(F.col("step") == "start", F.struct("happened_at", "event_id", "uploaded_by")))
+    u = (scans.unionByName(events.select(*key, "event_id", "step", "happened_at", "uploaded_by"), allowMissingColumns=True)
+         .groupBy(*key).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"), starts.alias("starts"),
+                            F.min(F.when(F.col("step") == "finish", F.col("happened_at"))).alias("finished_at")))
+    counts = F.array_max(F.filter("starts", lambda s: F.col("finished_at").isNull() | (s["happened_at"] <= F.col("finished_at"))))
+    took = F.col("finished_at") - F.col("started_at")
+    part = lambda name, ms: F.extract(F.lit(name), took) * F.lit(ms)
+    ms = part("DAY", 86_400_000) + part("HOUR", 3_600_000) + part("MINUTE", 60_000) + F.floor(part("SECOND", 1000))
+    return (u.withColumn("start", counts).withColumn("started_at", F.col("start.happened_at"))
+            .select(*key, F.col("start.uploaded_by").alias("loaded_by"), "row_count",
+                    F.size("starts").cast("long").alias("attempts"), "started_at", "finished_at",
+                    ms.cast("long").alias("duration_ms")))
+
+
 def unresolved_log_names(log: DataFrame, aliases: DataFrame, workers: DataFrame,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Log credits that reach no active worker and so vanish from productivity."""

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from floorpace import schemas
 from floorpace.operators import approx, bonus, credits, daily, maintenance, measures, quality, reports, workers
 from floorpace.plans.warehouse import Warehouse
+from floorpace.shared import stored
 
 
 def ingest_box_scans(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored box-move table built from every box-scan upload."""
-    return Warehouse(spark, folder).stored_box
+    """The stored box-move table built from every box-scan upload, written partitioned by day."""
+    return stored(Warehouse(spark, folder).stored_box, "box", ("day",))
 
 
 def ingest_dest_scans(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored destination-move table built from every destination-scan upload."""
-    return Warehouse(spark, folder).stored_dest
+    """The stored destination-move table built from every destination-scan upload, written partitioned by day."""
+    return stored(Warehouse(spark, folder).stored_dest, "dest", ("day",))
 
 
 def read_shift_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,9 +187,9 @@ def apply_worker_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_aliases(spark: SparkSession, folder: str) -> DataFrame:
-    """The alias table with seeds from active workers' names added."""
+    """The written alias table with seeds from active workers' names added."""
     w = Warehouse(spark, folder)
-    return workers.seed_aliases(w.aliases, w.workers, w.rules)
+    return stored(workers.seed_aliases(w.aliases, w.workers, w.rules), "aliases")
 
 
 def alias_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,9 +222,15 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_load_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One load-log row per scan upload."""
+    """The written load log: one row per scan upload."""
     w = Warehouse(spark, folder)
-    return quality.load_log(w.box_uploads, w.dest_uploads, w.stored_keys("box"), w.stored_keys("dest"))
+    return stored(quality.load_log(w.box_uploads, w.dest_uploads, w.stored_keys("box"), w.stored_keys("dest")), "load-log")
+
+
+def upload_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """The written log of each upload's processing time, uploader and rows."""
+    w = Warehouse(spark, folder)
+    return stored(quality.upload_durations(w.box_uploads, w.dest_uploads, w.table("upload_events")), "durations")
 
 
 def unresolved_log_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,12 +293,12 @@ def staff_bonus_sheet(spark: SparkSession, folder: str, year: int, month: int) -
 
 
 def purge_history(spark: SparkSession, folder: str, cutoff) -> DataFrame:
-    """Stored scans of both kinds kept by a purge at ``cutoff``."""
+    """Stored scans of both kinds after a purge at ``cutoff`` has rewritten their tables without older days."""
     w = Warehouse(spark, folder)
     cols = ["file_name", "line_no", "loaded_at", "day"]
-    box = maintenance.purge_history(w.stored_keys("box"), cutoff).select(F.lit("box").alias("kind"), *cols)
-    dest = maintenance.purge_history(w.stored_keys("dest"), cutoff).select(F.lit("dest").alias("kind"), *cols)
-    return box.unionByName(dest)
+    box = stored(maintenance.purge_history(w.stored_box, cutoff), "box", ("day",))
+    dest = stored(maintenance.purge_history(w.stored_dest, cutoff), "dest", ("day",))
+    return box.select(F.lit("box").alias("kind"), *cols).unionByName(dest.select(F.lit("dest").alias("kind"), *cols))
 
 
 def load_cycle(spark: SparkSession, folder: str) -> DataFrame:

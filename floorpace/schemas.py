@@ -54,6 +54,8 @@ WORKER_CHANGES = _schema(("change_id", L), ("username", S), ("action", S), ("nam
 STAFF_CHANGES = _schema(("change_id", L), ("staff_id", L), ("action", S), ("name", S),
                         ("business_unit", S), ("cost_center", S), ("role", S),
                         ("share", dec(7, 6)), ("active", B), ("changed_at", TS))
+UPLOAD_EVENTS = _schema(("event_id", L), ("kind", S), ("file_name", S), ("loaded_at", TS), ("step", S),
+                        ("lines_sent", I), ("happened_at", TS), ("uploaded_by", S))
 
 TABLES = {
     "box_scans": BOX_SCANS,
@@ -68,6 +70,7 @@ TABLES = {
     "note_edits": NOTE_EDITS,
     "worker_changes": WORKER_CHANGES,
     "staff_changes": STAFF_CHANGES,
+    "upload_events": UPLOAD_EVENTS,
 }
 
 # Outputs.

@@ -10,7 +10,7 @@ from floorpace.session import local_session  # noqa: E402
 
 INPUT_TABLES = ["box_scans", "dest_scans", "shift_log", "workers", "name_aliases",
                 "work_schedule", "staff", "review_edits", "pool_edits", "note_edits",
-                "worker_changes", "staff_changes"]
+                "worker_changes", "staff_changes", "upload_events"]
 
 
 def data_dir(name: str) -> str:
