@@ -1,7 +1,8 @@
 """Jobs over a folder of warehouse tables, one per report or table the engine produces.
 
-Each job takes a session and the folder holding the tables and returns a lazy
-DataFrame; writing or collecting it is the caller's choice.
+Each job takes a session and the folder holding the tables and returns a
+DataFrame. Reports are lazy. Jobs that build a stored table write it to the
+shared folder first and return the written rows.
 """
 
 from __future__ import annotations
