@@ -14,6 +14,7 @@ from floorpace import schemas
 from floorpace.operators import approx, bonus, credits, daily, maintenance, measures, quality, reports, workers
 from floorpace.plans.warehouse import Warehouse
 from floorpace.shared import stored
+from floorpace.sources import shift_log
 
 
 def ingest_box_scans(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,13 @@ def ingest_dest_scans(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_shift_log(spark: SparkSession, folder: str) -> DataFrame:
     """Shift-log lines that carry a day (lines without one are quarantined)."""
-    return Warehouse(spark, folder).shift_log
+    return split_shift_log(spark, folder)[0]
+
+
+def split_shift_log(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The shift-log lines that carry a day, and the written quarantine of those that don't."""
+    kept, quarantined = shift_log.split_shift_log(Warehouse(spark, folder).table("shift_log"))
+    return kept, stored(quarantined, "log-quarantine")
 
 
 def box_moves_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,8 +130,8 @@ def log_lines_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_note_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The day-note table after all dashboard edits."""
-    return reports.apply_note_changes(Warehouse(spark, folder).table("note_edits"))
+    """The written day-note table after all dashboard edits."""
+    return stored(reports.apply_note_changes(Warehouse(spark, folder).table("note_edits")), "notes")
 
 
 def dashboard_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +166,14 @@ def distinct_scanners(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_pending(spark: SparkSession, folder: str) -> DataFrame:
     """Scanning logins absent from the worker master, registered as pending."""
+    return registered_workers(spark, folder)[1]
+
+
+def registered_workers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written worker master with new logins as pending workers, and those logins with their origin."""
     w = Warehouse(spark, folder)
-    return workers.register_pending(w.workers, w.box_uploads, w.dest_uploads, w.rules)[1]
+    found = stored(workers.discover_logins(w.workers, w.box_uploads, w.dest_uploads, w.rules), "found")
+    return stored(workers.with_pending(w.workers, found, w.rules), "workers"), found
 
 
 def pending_workers(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,14 +190,26 @@ def recent_activity(spark: SparkSession, folder: str, today) -> DataFrame:
 
 def apply_worker_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The worker master after accept and reject decisions."""
+    return decided_workers(spark, folder)[0]
+
+
+def decided_workers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written worker master after decisions, and the report of refused ones with their reasons."""
     w = Warehouse(spark, folder)
-    return workers.apply_worker_decisions(w.workers, w.table("worker_changes"), w.rules)[0]
+    after, refused = workers.apply_worker_decisions(w.workers, w.table("worker_changes"), w.rules)
+    return stored(after, "workers"), stored(refused, "refused-decisions")
 
 
 def apply_worker_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The worker master after batched insert, update and delete edits."""
+    return edited_workers(spark, folder)[0]
+
+
+def edited_workers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written worker master after edits, and the report of refused ones with their reasons."""
     w = Warehouse(spark, folder)
-    return workers.apply_worker_changes(w.workers, w.table("worker_changes"), w.aliases, w.rules)[0]
+    after, refused = workers.apply_worker_changes(w.workers, w.table("worker_changes"), w.aliases, w.rules)
+    return stored(after, "workers"), stored(refused, "refused-edits")
 
 
 def seed_aliases(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,24 +290,37 @@ def approx_top_scanners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_pools(spark: SparkSession, folder: str) -> DataFrame:
-    """The pools table built from every pool edit."""
+    """The written pools table, built from every pool edit."""
     w = Warehouse(spark, folder)
     empty = spark.createDataFrame([], schemas.POOLS)
-    return bonus.upsert_pools(empty, w.table("pool_edits"), w.rules)
+    return stored(bonus.upsert_pools(empty, w.table("pool_edits"), w.rules), "pools")
 
 
 def upsert_evaluations(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluations table built from every review edit."""
+    return reviewed_staff(spark, folder)[0]
+
+
+def reviewed_staff(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The written evaluations table, and the quarantine of rejected edits with their reasons."""
     w = Warehouse(spark, folder)
     empty = spark.createDataFrame([], schemas.EVALUATIONS)
-    return bonus.upsert_evaluations(empty, w.table("review_edits"), w.table("staff"),
-                                    w.table("pool_edits"), w.rules)[0]
+    after, rejected = bonus.upsert_evaluations(empty, w.table("review_edits"), w.table("staff"),
+                                               w.table("pool_edits"), w.rules)
+    return stored(after, "evaluations"), stored(rejected, "rejected-reviews")
 
 
 def apply_staff_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The staff master after batched edits."""
+    return edited_staff(spark, folder)[0]
+
+
+def edited_staff(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written staff master after edits, the evaluations without deleted staff, and the refused inserts."""
     w = Warehouse(spark, folder)
-    return bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))[0]
+    after, deleted, refused = bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))
+    evaluations = bonus.cascade_evaluations(upsert_evaluations(spark, folder), deleted)
+    return stored(after, "staff"), stored(evaluations, "evaluations"), stored(refused, "refused-staff")
 
 
 def staff_bonus_sheet(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
