@@ -148,6 +148,64 @@ def bonus_ranking(totals: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_
             .orderBy("period_start", "rank", "username"))
 
 
+def bonus_absences(daily: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each active worker's absences in each bonus period.
+
+    A work day is one with positive effective hours in anyone's row; a worker is
+    present with any row of their own on it. Workers who never appear are absent
+    all the time. Periods are few, so they reach the workers as one array, and a
+    worker's days of one period are at most 31.
+    """
+    work_days = (daily.filter(F.col("effective_hours") > 0)
+                 .select(bonus_period_start("day", rules).alias("period_start"), "day").distinct())
+    in_order = Window.partitionBy("period_start").orderBy("day")
+    numbered = work_days.withColumn("nth", F.row_number().over(in_order))
+    present = (derived_join(daily.select("username", "day").distinct(), numbered, "day", "inner")
+               .groupBy("period_start", "username")
+               .agg(F.count(F.lit(1)).alias("days_present"), F.max("day").alias("last_present"),
+                    F.sort_array(F.collect_list("nth")).alias("nths")))
+    periods = work_days.groupBy("period_start").agg(F.count(F.lit(1)).alias("work_days"))
+    listed = periods.agg(F.collect_list(F.struct("period_start", "work_days"))).scalar()
+    active = (workers.filter(F.col("status") == F.lit(rules.status_active))
+              .select(F.upper("username").alias("username")).distinct())
+    out = derived_join(active.select("username", F.inline(listed)), present, ["period_start", "username"], "left")
+    # Places of the days present, between one before the first work day and one after the last.
+    seen = F.coalesce("nths", F.array().cast("array<int>"))
+    absent = F.zip_with(F.concat(seen, F.array((F.col("work_days") + 1).cast("int"))), F.concat(F.array(F.lit(0)), seen),
+                        lambda here, before: here - before - 1)
+    days_present = F.coalesce("days_present", F.lit(0).cast("long"))
+    return out.select("period_start", "username", "work_days", days_present.alias("days_present"),
+                      (F.col("work_days") - days_present).alias("days_absent"),
+                      F.array_max(absent).cast("long").alias("longest_absence"), "last_present")
+
+
+def log_scan_reconciliation(log: DataFrame, box: DataFrame, dest: DataFrame,
+                            rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed pallets beside scanned labels for each day and client.
+
+    Clients are compared upper-cased without outer blanks; a blank one is
+    unknown (NULL), a group of its own. Repeated uploads count once, since
+    labels are distinct; ``repeated_lines`` are log lines typed more than once.
+    """
+    client = lambda c: F.nullif(F.trim(F.upper(c)), F.lit(""))
+    flow, zero = F.trim(F.upper("flow")), F.lit(0).cast("long")
+    typed = F.coalesce(F.col("pallets").cast("long"), zero) * F.col("n")
+    lines = (log.filter(F.col("day").isNotNull() & flow.isin(rules.flow_in, rules.flow_out))
+             .groupBy("day", "flow", "client", "pallets", "received_by", "dispatched_by").agg(F.count(F.lit(1)).alias("n"))
+             .select("day", client("client").alias("client"),
+                     F.when(flow == rules.flow_out, typed).otherwise(zero).alias("log_out"),
+                     F.when(flow == rules.flow_in, typed).otherwise(zero).alias("log_in"),
+                     (F.col("n") - 1).alias("repeated_lines"), zero.alias("dest_labels"), zero.alias("box_labels")))
+
+    def labels(scans: DataFrame, measure: str) -> DataFrame:
+        one = F.col("lpn").isNotNull().cast("long")
+        return (scans.select(F.to_date("moved_at").alias("day"), client("owner").alias("client"), "lpn").distinct()
+                .select("day", "client", *[(one if m == measure else zero).alias(m) for m in lines.columns[2:]]))
+
+    every = lines.unionByName(labels(dest, "dest_labels")).unionByName(labels(box, "box_labels"))
+    return every.groupBy("day", "client").agg(*[F.sum(m).alias(m) for m in lines.columns[2:]])
+
+
 def hourly_moves_profile(stored_box: DataFrame, stored_dest: DataFrame) -> DataFrame:
     """Valid moves by scan kind, ISO weekday and hour of day, for staffing.
 

@@ -374,6 +374,18 @@ def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
     return bonus.bonus_payouts(totals, w.workers, staff, evaluations, upsert_pools(spark, folder), w.rules)
 
 
+def bonus_absences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active worker's absences on work days per bonus period."""
+    w = Warehouse(spark, folder)
+    return reports.bonus_absences(w.daily(), w.workers, w.rules)
+
+
+def log_scan_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed pallets of the shift log beside scanned labels per day and client."""
+    w = Warehouse(spark, folder)
+    return reports.log_scan_reconciliation(w.table("shift_log"), w.box_uploads, w.dest_uploads, w.rules)
+
+
 def hourly_moves_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Valid moves by kind, weekday and hour of day."""
     w = Warehouse(spark, folder)
