@@ -369,9 +369,8 @@ def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly bonus payouts of workers and staff."""
     w = Warehouse(spark, folder)
     totals = reports.bonus_period_totals(w.daily(), w.rules)
-    staff, deleted, _ = bonus.apply_staff_changes(w.table("staff"), w.table("staff_changes"))
-    evaluations = bonus.cascade_evaluations(upsert_evaluations(spark, folder), deleted)
-    return bonus.bonus_payouts(totals, w.workers, staff, evaluations, upsert_pools(spark, folder), w.rules)
+    return bonus.bonus_payouts(totals, w.workers, w.table("staff"), upsert_evaluations(spark, folder),
+                               upsert_pools(spark, folder), w.rules)
 
 
 def bonus_absences(spark: SparkSession, folder: str) -> DataFrame:
