@@ -12,7 +12,9 @@ Equal texts are one node, so groups of copies cost nothing here. A sketch that
 many texts share doesn't make all pairs of them: each text meets the texts of
 that group whose sketches meet the most others, that is those nearest to the
 group's common origin. Groups found apart are then compared again through other
-members until a pass finds no new link.
+members until a pass finds no new link. What is then still apart within a shared
+sketch is joined on its rarest shingles: two texts of the needed similarity have
+at least one of them in common, so no link between those texts is missed.
 
 NULL and empty texts equal each other. Texts of fewer than five words have one
 shingle of all their words. Case and punctuation don't count.
@@ -28,6 +30,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from floorpace.llm.components import components
@@ -136,6 +139,59 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.loc[kept, ["a", "b"]]
 
 
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs a, b whose texts are similar enough."""
+    pairs = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
+    return stored(pairs.select("a", "b", "text_a", "text_b").mapInPandas(_verified, "a binary, b binary"), "pairs")
+
+
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        found = [labelled_shingles(t).view(np.int64) for t in pdf["text"]]
+        yield pd.DataFrame({"node": pdf["node"], "component": pdf["component"], "size": [len(f) for f in found], "shingles": found})
+
+
+def _apart(component: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs that can be links among texts that share a sketch with a text of another component.
+
+    ``component`` has sketch, node and component. Shingles are ranked from the
+    rarest to the most common. A text of n shingles can only be linked to a longer
+    one if they share one of its first n - 2sn/(1+s) + 1 shingles, s being the
+    similarity, and the longer one has it among its first n - sn + 1.
+    """
+    # In a group of two, both have been compared.
+    groups = component.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    nodes = component.join(groups.filter("low != high and n > 2"), "sketch").select("node", "component").distinct()
+    listed = texts.join(nodes, "node").select("node", "component", "text").mapInPandas(
+        _listed, "node binary, component binary, size int, shingles array<long>")
+    found = stored(listed, "listed").select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    common = found.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    own = W.partitionBy("node")
+    # The shingles of one text alone rank before all others.
+    rank = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "shingle"))
+    least = lambda share: F.ceil(F.col("size") * share - 1e-6)
+    ranked = found.join(common, "shingle").withColumn("rank", rank).filter(
+        F.col("rank") <= F.col("size") - least(SIMILARITY) + 1).select("shingle", "component", "node", "size", "rank")
+    longer = stored(ranked, "ranked")
+    shorter = longer.filter(F.col("rank") <= F.col("size") - least(2 * SIMILARITY / (1 + SIMILARITY)) + 1)
+    # Components meet first, so the pairs inside a large one are never made, nor those of two whose sizes and ranks rule out a link.
+    span = lambda df: df.groupBy("shingle", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("rank")).alias("room"))
+    x, y = span(shorter).alias("x"), span(longer).withColumnRenamed("component", "other").alias("y")
+    possible = (F.least("x.room", "y.room") + 1 >= (F.col("x.least") + F.col("y.least")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6) & (
+        F.col("x.most") >= F.col("y.least") * SIMILARITY - 1e-6) & (F.col("x.least") <= F.col("y.most"))
+    met = x.join(y, "shingle").filter((F.col("component") != F.col("other")) & possible).select("shingle", "component", "other")
+    a = shorter.select("shingle", "component", F.col("node").alias("node_a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a"))
+    b = longer.select("shingle", F.col("component").alias("other"), F.col("node").alias("node_b"), F.col("size").alias("size_b"),
+                      F.col("rank").alias("rank_b"))
+    # The first shingle that two texts share leaves room for enough others after it.
+    room = F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b")) + 1
+    enough = room >= (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (met.join(a, ["shingle", "component"]).join(b, ["shingle", "other"]).filter((F.col("size_a") <= F.col("size_b")) & enough)
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
 def _candidates(shared: DataFrame, salt: int) -> DataFrame:
     """Pairs of each node and its groups' centres; ``shared`` has sketch, node, weight and component."""
     side = F.pmod(F.xxhash64("node", "sketch", F.lit(salt)), F.lit(CENTRES))
@@ -169,11 +225,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         component = shared.withColumn("component", F.col("node")) if classes is None else shared.join(
             classes.withColumnRenamed("component", "found"), "node", "left").select(
             "sketch", "node", "weight", F.coalesce("found", "node").alias("component"))
-        pairs = _candidates(component, salt)
-        pairs = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                 .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
-        new = stored(pairs.select("a", "b", "text_a", "text_b").mapInPandas(_verified, "a binary, b binary"), "pairs")
+        new = _links(_candidates(component, salt), texts)
         if salt and new.isEmpty():
+            new = _links(_apart(component, texts), texts)
+            if not new.isEmpty():
+                classes = components(links.unionByName(new))
             break
         links = new if links is None else links.unionByName(new)
         classes = components(links)

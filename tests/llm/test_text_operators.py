@@ -117,6 +117,16 @@ def test_near_duplicates_find_edited_copies(spark):
     assert near_dedup.one_of_each_class(docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_one_template_are_all_found(spark):
+    """Each text shares 340 of its 400 shingles with all others, and 20 more with one partner."""
+    template, rows = prose(11, 344), []
+    for pair in range(150):
+        both = prose(1000 + pair, 20)
+        rows += [(2 * pair + k, " ".join(template + both + prose(5000 + 2 * pair + k, 40))) for k in (0, 1)]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_similarity_is_that_of_the_best_alignment():
     words = prose(9, 300)
     a = near_dedup.labelled_shingles(" ".join(words))
