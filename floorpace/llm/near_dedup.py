@@ -41,6 +41,9 @@ SIMILARITY = 0.8
 #: Sketches of a text, and shingles in each. At a similarity of 0.8 a sketch agrees
 #: with a chance of about 0.8**5 = 0.33, so all of them differ for 1 pair in 15,000.
 SKETCHES, SKETCH_SHINGLES = 24, 5
+#: Texts of up to so many shingles also have sketches of all their shingles and of all but one.
+#: Two such texts at a similarity of 0.8 differ by one shingle on either side at most, so they share one.
+SHORT_SHINGLES = 9
 #: Texts of a group that all others of it are compared with, for each sketch and pass.
 CENTRES = 2
 
@@ -73,6 +76,14 @@ def labelled_shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarra
     return h
 
 
+def _in_order(seeds: np.ndarray, chosen: np.ndarray) -> list[int]:
+    """A signed 64-bit hash for each row of ``chosen``, a table of shingles in text order."""
+    out = seeds.copy()
+    for column in chosen.T:
+        out = _mix(out * np.uint64(31) + column)
+    return out.view(np.int64).tolist()
+
+
 def sketches(shingles: np.ndarray) -> list[int]:
     """The Order MinHash sketches of a text, each hashed to one signed 64-bit value."""
     n = len(shingles)
@@ -81,10 +92,13 @@ def sketches(shingles: np.ndarray) -> list[int]:
         lowest = np.sort(np.argpartition(ranks, SKETCH_SHINGLES - 1, axis=1)[:, :SKETCH_SHINGLES], axis=1)
     else:
         lowest = np.tile(np.arange(n), (SKETCHES, 1))
-    out = _SEEDS.copy()
-    for i in range(lowest.shape[1]):
-        out = _mix(out * np.uint64(31) + shingles[lowest[:, i]])
-    return out.view(np.int64).tolist()
+    found = _in_order(_SEEDS, shingles[lowest])
+    if n <= SHORT_SHINGLES:
+        found += _in_order(_SEEDS[:1], shingles[None, :])
+        if n >= 1 / (1 - SIMILARITY) - 1e-6:  # a shorter text isn't similar to one with a shingle less
+            places = np.arange(n - 1)
+            found += _in_order(np.repeat(_SEEDS[:1], n), shingles[places + (places >= np.arange(n)[:, None])])
+    return found
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:

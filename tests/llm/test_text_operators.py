@@ -127,6 +127,16 @@ def test_near_duplicates_of_one_template_are_all_found(spark):
     assert got == {i: i - i % 2 for i in range(300)}
 
 
+@pytest.mark.parametrize("words", range(8, 13))
+def test_short_texts_with_a_word_more_share_a_sketch(words):
+    for seed in range(300):
+        text = prose(seed, words + 1)
+        a, b, c = (near_dedup.labelled_shingles(" ".join(t)) for t in (text, text[1:], text[:-1]))
+        assert near_dedup.similarity(a, b) >= near_dedup.SIMILARITY
+        assert set(near_dedup.sketches(a)) & set(near_dedup.sketches(b))
+        assert set(near_dedup.sketches(a)) & set(near_dedup.sketches(c))
+
+
 def test_similarity_is_that_of_the_best_alignment():
     words = prose(9, 300)
     a = near_dedup.labelled_shingles(" ".join(words))
