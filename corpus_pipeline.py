@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorpace.llm.decontaminate import without_leaks
 from floorpace.llm.mixing import in_mixed_order
 from floorpace.llm.near_dedup import one_of_each_class
-from floorpace.llm.sharding import with_shards
+from floorpace.llm.sharding import with_slots
 from floorpace.llm.toxicity import without_toxic
 from floorpace.shared import stored
 
@@ -37,8 +37,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard; the shards are of nearly equal size."""
-    return with_shards(docs)
+    """Give every document its shard and its slot there, in the order of the mixture; the shards are of nearly equal size."""
+    return with_slots(docs)
 
 
 STAGES = [("toxicity", toxicity), ("near_dedup", near_dedup), ("decontamination", decontamination),

@@ -16,7 +16,9 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from floorpace.llm.numbering import number_rows
@@ -125,6 +127,30 @@ def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     return docs.join(placed, text_key(docs["text"]) == placed["__key"]).select(*keep, F.col("__shard").alias("shard"))
 
 
+def with_slots(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents with all their columns, the ``shard`` of each and its ``slot`` (0, 1, ...) there.
+
+    The slots of a shard follow the order of ``docs``, which the rows themselves
+    lose on their way: that of the files' names and the rows in them or, where
+    ``docs`` isn't read from files, of its partitions.
+    """
+    keep = [c for c in docs.columns if c not in ("shard", "slot")]
+    try:
+        docs = docs.select(*keep, F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    except AnalysisException:
+        docs = stored(docs.select(*keep, F.spark_partition_id().alias("__file"), F.monotonically_increasing_id().alias("__row")), "ordered")
+    rows = docs.select("__file", "__row", text_key(F.col("text")).alias("text_key"), text_bytes(F.col("text")).alias("size"))
+    placed = balance(rows.groupBy("text_key").agg(F.sum("size").alias("size")), shards)
+    placed = stored(rows.join(placed, "text_key").select("__file", "__row", "shard"), "placed")
+    before = W.partitionBy("shard").orderBy("__file").rowsBetween(W.unboundedPreceding, -1)
+    shift = placed.groupBy("shard", "__file").agg(F.count("*").alias("n")).select(
+        "shard", "__file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    nth = F.row_number().over(W.partitionBy("shard", "__file").orderBy("__row"))
+    slots = placed.withColumn("nth", nth).join(shift, ["shard", "__file"]).select(
+        "__file", "__row", "shard", (F.col("before") + F.col("nth") - 1).cast("long").alias("slot"))
+    return docs.join(slots, ["__file", "__row"]).select(*keep, "shard", "slot")
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder with its shard and slot."""
     return shard_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -8,6 +8,7 @@ import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from floorpace.llm import chat, language_id, mixing, sharding, toxicity, warc
 
 DOCS = "doc_id long, text string, lang string, source string, position long, shard string"
@@ -65,6 +66,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(docs(spark, [])).count() == 0
 
 
+def test_slots_keep_the_order_of_the_documents(spark, scratch):
+    rows = spark.createDataFrame([(i, f"text {i % 900}") for i in range(1000)], "doc_id long, text string")
+    rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    for given_rows in (spark.read.parquet(f"{scratch}/mixed"), rows):
+        shards = {}
+        for r in corpus_pipeline.sharding(spark, given_rows, scratch).orderBy("slot").collect():
+            shards.setdefault(r.shard, []).append((r.slot, r.doc_id))
+        assert sum(map(len, shards.values())) == 1000
+        for found in shards.values():
+            assert [s for s, _ in found] == list(range(len(found)))
+            assert [i for _, i in found] == sorted(i for _, i in found)
+
+
 @given(st.lists(st.integers(0, 10**6), min_size=1, max_size=60))
 def test_differencing_loses_nothing(sizes):
     ways = sharding.difference([[s, 0, 0, 0] for s in sizes])
