@@ -8,12 +8,18 @@ the placeholders are consistent: one value of the question always stands for
 one value in the document. Everything here is DataFrame operations.
 
 NULL and empty texts match nothing. A benchmark item of fewer words than a
-window is one window of all its words. Repeated rows each get their result.
+window is one window of all its words, and documents are searched for windows of
+that length too. Windows that are mostly placeholders say little about a
+question; an item that has no others is found by them where all values are equal.
+Repeated rows each get their result.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from floorpace.llm.shingles import windows
@@ -55,6 +61,16 @@ def _values(at: str, words: str, width: int) -> Column:
     return F.filter(F.slice(words, F.col(at) + 1, width), lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT))
 
 
+def _item_windows(benchmark: DataFrame, length: int, width: int) -> DataFrame:
+    """The windows by which items are found: of items of ``length`` words, or of at least so many if it is the ``width``."""
+    items = _windows(benchmark.filter("item_id is not null"), [F.col("item_id")], "item", length)
+    items = items.filter(F.size("words") >= length if length == width else F.size("words") == length).select(
+        "item_id", "item_at", "window", _values("item_at", "words", length).alias("item_values"))
+    telling = F.size("item_values") <= length // 2
+    items = items.withColumn("literal", ~F.max(telling).over(W.partitionBy("item_id")))
+    return items.filter(telling | F.col("literal"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, coverage: float = COVERAGE,
                at_once: int = BROADCAST_WINDOWS) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values.
@@ -69,24 +85,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
     them they are joined in several passes over the documents, each with a part
     of the windows, so memory stays bounded and no window is left out.
     """
-    items = _windows(benchmark.filter("item_id is not null"), [F.col("item_id")], "item", width)
-    items = items.select("item_id", "item_at", "window", _values("item_at", "words", width).alias("item_values"))
-    # A window made of placeholders alone says nothing about the question.
-    items = items.filter(F.size("item_values") <= width // 2)
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
-    passes = -(-max(1, items.count()) // at_once)
+    short = benchmark.filter("item_id is not null").select(F.size(template_words(F.col("text"))).alias("n")).distinct()
+    lengths = [width, *sorted(r.n for r in short.filter((F.col("n") > 0) & (F.col("n") < width)).collect())]
+    by_length = {n: _item_windows(benchmark, n, width) for n in lengths}
+    sizes = reduce(DataFrame.unionByName, by_length.values()).groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     hits = None
-    for k in range(passes):
-        part = items.filter(F.pmod("window", F.lit(passes)) == k) if passes > 1 else items
-        found = (_windows(docs, [F.col("doc_id"), F.xxhash64("text").alias("text_hash")], "doc", width)
-                 .join(F.broadcast(part), "window")
-                 .select("doc_id", "text_hash", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("at"),
-                         "item_values", _values("doc_at", "words", width).alias("doc_values")))
-        hits = found if hits is None else hits.unionByName(found)
+    for length, items in by_length.items():
+        passes = -(-max(1, items.count()) // at_once)
+        for k in range(passes):
+            part = items.filter(F.pmod("window", F.lit(passes)) == k) if passes > 1 else items
+            found = (_windows(docs, [F.col("doc_id"), F.xxhash64("text").alias("text_hash")], "doc", length)
+                     .join(F.broadcast(part), "window")
+                     .select("doc_id", "text_hash", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("at"),
+                             "literal", "item_values", _values("doc_at", "words", length).alias("doc_values")))
+            hits = found if hits is None else hits.unionByName(found)
     place = ["doc_id", "text_hash", "item_id", "at"]
     # The values of a place are those of one item, so the set is as small as the item.
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "doc_values"))))
-    matched = hits.groupBy(*place).agg(F.countDistinct("item_at").alias("matched"), pairs.alias("pairs"))
+    # As a filter, the comparison would move into the join and copy the words of every window.
+    holds = ~F.col("literal") | (F.col("item_values") == F.col("doc_values"))
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.when(holds, F.arrays_zip("item_values", "doc_values")))))
+    matched = hits.groupBy(*place).agg(F.countDistinct(F.when(holds, F.col("item_at"))).alias("matched"), pairs.alias("pairs"))
     consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))) == F.size("pairs")
     changed = F.size(F.filter("pairs", lambda p: p["item_values"] != p["doc_values"]))
     whole = (matched.join(sizes, "item_id")

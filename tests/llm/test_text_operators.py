@@ -69,6 +69,15 @@ def test_leaks_with_other_values_but_not_mixed_up_ones(spark):
     assert decontaminate.without_leaks(docs(spark, []), benchmark).count() == 0
 
 
+def test_short_items_and_items_of_numbers_are_found_inside_documents(spark):
+    around = " ".join(prose(4, 30))
+    sums = "12 + 7 * 3 - 45 + 8 * 6 - 2 + 11 * 9 - 31"
+    items = ["What is the capital of France?", sums, "5 * 7 - 3"]
+    rows = [(i, f"{around}. {t} {around}") for i, t in enumerate([*items, sums.replace("45", "46"), "What is the size of France?"])]
+    found = decontaminate.find_leaks(docs(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
 def brute_lines(texts):
     """Texts by id; equal windows beyond the first go, but for the lines of an overlapping first one."""
     first, gone = {}, {}
