@@ -1,59 +1,128 @@
-"""Removal of repeated passages of lines.
-
-Every three consecutive lines of a text are one window. A window that occurs
-again anywhere in the corpus is a repeat; the lines that its later occurrences
-cover, merged, are removed, so the first occurrence stays whole. The order of
-occurrences is that of doc_id, then of lines.
-
-Lines are compared without the blanks around them; windows of blank lines alone
-don't count. NULL texts stay NULL; texts of fewer than three lines stay as they
-are. A document that repeats a passage wholly may become empty; it is kept.
-Documents with a NULL or repeated doc_id are told apart by their texts, and
-equal rows get equal results.
+"""Removal of repeated passages.
+
+Every three consecutive lines of a text are one window. So is, from each
+sentence on, the shortest run of sentences that has over 50 words, however it is
+laid out in lines; a line without sentence ends is one sentence. A window that
+occurs again anywhere in the corpus is a repeat; what its later occurrences
+cover, merged, is removed, so the first occurrence stays whole. The order of
+occurrences is that of doc_id, then of places in the text.
+
+Lines and sentences are compared without the blanks around them; windows of blank
+lines alone don't count. NULL texts stay NULL. A document that repeats a passage
+wholly may become empty; it is kept. Documents with a NULL or repeated doc_id are
+told apart by their texts, and equal rows get equal results.
 """
 
 from __future__ import annotations
 
+import re
+from hashlib import blake2b
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorpace.llm.shingles import let
+from floorpace.shared import stored
 
 WINDOW_LINES = 3
+#: A run of sentences with more words than this is a passage of its own.
+PASSAGE_WORDS = 50
+
+_SENTENCE_END = re.compile(r"[.!?]+\s+|[。！？]+\s*")
+
+
+def sentences(text: str) -> list[list[str]]:
+    """The sentences of each line, with the blanks after them."""
+    lines = []
+    for line in text.split("\n"):
+        cuts = [0, *(m.end() for m in _SENTENCE_END.finditer(line) if m.end() < len(line)), len(line)]
+        lines.append([line[a:b] for a, b in zip(cuts, cuts[1:])])
+    return lines
+
+
+def _key(kind: bytes, text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8, person=kind).digest(), "little", signed=True)
+
+
+def passages(text: str | None, width: int = WINDOW_LINES) -> list[list[int]]:
+    """The windows of a text: first and last sentence, counted through the text, and a hash."""
+    if text is None:
+        return []
+    lines = sentences(text)
+    starts = [0]
+    for line in lines:
+        starts.append(starts[-1] + len(line))
+    trimmed = ["".join(line).strip(" ") for line in lines]
+    out = [[starts[i], starts[i + width] - 1, _key(b"lines", "\n".join(trimmed[i:i + width]))]
+           for i in range(len(lines) - width + 1) if any(trimmed[i:i + width])]
+    parts = [(k, s.split()) for k, s in enumerate(s for line in lines for s in line)]
+    parts = [(k, w) for k, w in parts if w]
+    end = words = 0
+    for begin, (place, own) in enumerate(parts):
+        while end < len(parts) and words <= PASSAGE_WORDS:
+            words += len(parts[end][1])
+            end += 1
+        if words <= PASSAGE_WORDS:
+            break
+        out.append([place, parts[end - 1][0], _key(b"words", " ".join(x for _, w in parts[begin:end] for x in w))])
+        words -= len(own)
+    return out
+
+
+def without(text: str | None, gone: set[int]) -> tuple[str | None, int, list[int]]:
+    """A text without some of its sentences, its lines before, and the numbers of the lines that went as a whole."""
+    if text is None:
+        return None, 0, []
+    lines = sentences(text)
+    if not gone:
+        return text, len(lines), []
+    kept, removed, at = [], [], 0
+    for number, line in enumerate(lines):
+        stay = [s for k, s in enumerate(line, at) if k not in gone]
+        at += len(line)
+        if not stay:
+            removed.append(number)
+        else:
+            kept.append("".join(line) if len(stay) == len(line) else "".join(stay).rstrip())
+    return "\n".join(kept), len(lines), removed
 
 
 def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     """Documents with repeated passages removed.
 
     Returns a row for each row of ``docs``: doc_id, the remaining text, lines
-    (before), removed_lines and removed (their 0-based numbers, ascending).
+    (before), removed_lines and removed (0-based numbers of the lines that went as
+    a whole, ascending). Other lines may have lost sentences.
     """
-    lines = F.split("text", "\n")
+    @F.pandas_udf("array<array<bigint>>")
+    def found(text: pd.Series) -> pd.Series:
+        return pd.Series([passages(t, width) for t in text], dtype=object)
+
+    @F.pandas_udf("text string, lines int, removed array<int>")
+    def rest(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
+        rows = [without(t, set() if g is None else set(g.tolist())) for t, g in zip(text, gone, strict=True)]
+        return pd.DataFrame(rows, columns=["text", "lines", "removed"])
+
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    trimmed = F.transform(lines, lambda x: F.trim(x))
-    keys = let(trimmed, lambda l: F.when(F.size(l) >= width, F.transform(
-        F.sequence(F.lit(0), F.size(l) - width), lambda i: F.when(
-            F.exists(F.slice(l, i + 1, width), lambda x: x != ""), F.xxhash64(F.slice(l, i + 1, width))))))
-    windows = rows.select("doc_id", "text_hash", F.posexplode(keys).alias("at", "window")).filter("window is not null")
-    place = F.struct("doc_id", "text_hash", "at")
+    w = F.col("w")
+    windows = stored(rows.select("doc_id", "text_hash", F.explode(found("text")).alias("w")).select(
+        "doc_id", "text_hash", w[0].cast("int").alias("begin"), w[1].cast("int").alias("end"), w[2].alias("window")), "windows")
+    place = F.struct("doc_id", "text_hash", "begin", "end")
     # Aggregated before the shuffle, so a passage that most documents share is a row for each task.
     repeated = (windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .filter(F.col("first") != F.col("last")).select("window", "first"))
     later = windows.join(repeated, "window").filter(place != F.col("first"))
     same = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
-    # A repeat that overlaps its own first occurrence leaves the lines of that one.
-    begin = F.when(same, F.greatest("at", F.col("first.at") + width)).otherwise(F.col("at"))
+    # A repeat that overlaps its own first occurrence leaves the sentences of that one.
+    begin = F.when(same, F.greatest("begin", F.col("first.end") + 1)).otherwise(F.col("begin"))
     covered = later.select(F.col("doc_id").alias("c_id"), F.col("text_hash").alias("c_hash"),
-                           begin.alias("begin"), (F.col("at") + (width - 1)).alias("end"))
-    # At most a row for each line of a document.
-    removed = (covered.select("c_id", "c_hash", F.explode(F.sequence("begin", "end")).alias("line"))
-               .groupBy("c_id", "c_hash").agg(F.sort_array(F.collect_set("line")).alias("removed")))
+                           begin.alias("from"), F.col("end").alias("to")).filter(F.col("from") <= F.col("to"))
+    # At most a row for each sentence of a document.
+    removed = (covered.select("c_id", "c_hash", F.explode(F.sequence("from", "to")).alias("sentence"))
+               .groupBy("c_id", "c_hash").agg(F.collect_set("sentence").alias("gone")))
     out = rows.join(removed, rows["doc_id"].eqNullSafe(removed["c_id"]) & (rows["text_hash"] == removed["c_hash"]), "left")
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n")
-    return out.select("doc_id", F.when(F.size(gone) == 0, F.col("text")).otherwise(kept).alias("text"),
-                      F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("lines"),
-                      F.size(gone).alias("removed_lines"), gone.alias("removed"))
+    return out.select("doc_id", rest("text", "gone").alias("r")).select(
+        "doc_id", "r.text", "r.lines", F.size("r.removed").alias("removed_lines"), "r.removed")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

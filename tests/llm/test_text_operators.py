@@ -104,6 +104,16 @@ def test_line_dedup_matches_brute_force(spark):
     assert sorted((x.doc_id or 0, x.text) for x in odd if x.text is not None) == [(0, "p\nq\nr"), (1, "x\ny"), (3, "")]
 
 
+def test_long_passages_are_removed_in_any_layout(spark):
+    said = [" ".join(prose(20 + k, 20)) + "." for k in range(4)]
+    own = [" ".join(prose(30 + k, 12)) + "." for k in range(6)]
+    whole = " ".join(said)
+    rows = [(1, f"{own[0]}\n{whole}\n{own[1]}"), (2, whole), (3, f"{own[2]} {whole} {own[3]}"),
+            (4, "\n".join([own[4], " ".join(said[:2]), " ".join(said[2:]), own[5]])), (5, said[0])]
+    got = {r.doc_id: (r.text, r.removed) for r in line_dedup.dedup_lines(docs(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], []), 2: ("", [0]), 3: (f"{own[2]} {own[3]}", []), 4: (f"{own[4]}\n{own[5]}", [1, 2]), 5: (said[0], [])}
+
+
 def test_near_duplicates_find_edited_copies(spark):
     base = prose(7, 400)
     rows = [(i, " ".join(prose(100 + i, 200))) for i in range(20)]
