@@ -155,6 +155,18 @@ def staff_bonus_sheet(staff: DataFrame, evaluations: DataFrame, pools: DataFrame
         pool.scalar().cast("decimal(12,0)").alias("month_pool"))
 
 
+def workers_pot(pools: DataFrame, staff: DataFrame) -> DataFrame:
+    """What each month's pool leaves for the workers once active staff have their shares (year, month, pot)."""
+    share = staff.filter("active").agg(F.sum("share")).scalar()
+    left = 1 - F.least(F.coalesce(share, F.lit(0)), F.lit(1))
+    return pools.select("year", "month", (F.col("pool").cast(MONEY) * left).alias("pot"))
+
+
+def part_of_pot(pot, moves, all_moves) -> F.Column:
+    """A worker's payout: the pot in proportion to their moves among all workers of the period."""
+    return F.round(F.when(F.col(all_moves) > 0, F.col(pot) * F.col(moves) / F.col(all_moves)).otherwise(0), 2)
+
+
 def bonus_payouts(period_totals: DataFrame, workers: DataFrame, staff: DataFrame,
                   evaluations: DataFrame, pools: DataFrame,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -201,17 +213,11 @@ def bonus_payouts(period_totals: DataFrame, workers: DataFrame, staff: DataFrame
     staff_pay = sheet.select(
         "year", "month", F.lit("staff").alias("kind"), F.col("staff_id").cast("string").alias("id"), "name",
         F.coalesce("share", F.lit(0)).cast("double").alias("basis"),
-        F.round(earned + gift, 2).cast(money).alias("payout"), F.col("share").alias("_share"))
-    staff_share = staff_pay.groupBy("year", "month").agg(F.sum("_share").alias("_staff_share"))
-    pot = (derived_join(months, staff_share, ["year", "month"], "left")
-           .select("year", "month",
-                   (F.col("pool") * (1 - F.least(F.coalesce("_staff_share", F.lit(0)), F.lit(1))))
-                   .alias("_pot")))
-    w = derived_join(derived_join(per, moves, ["year", "month"], "inner"), pot, ["year", "month"], "inner")
+        F.round(earned + gift, 2).cast(money).alias("payout"))
+    w = derived_join(derived_join(per, moves, ["year", "month"], "inner"), workers_pot(pools, staff), ["year", "month"], "inner")
     w = derived_join(w, names, "username", "left")
     worker_pay = w.select(
         "year", "month", F.lit("worker").alias("kind"), F.col("username").alias("id"), "name",
         F.col("total_moves").cast("double").alias("basis"),
-        F.round(F.when(F.col("_moves") > 0, F.col("_pot") * F.col("total_moves") / F.col("_moves"))
-                .otherwise(0), 2).cast(money).alias("payout"))
-    return worker_pay.unionByName(staff_pay.drop("_share"))
+        part_of_pot("pot", "total_moves", "_moves").cast(money).alias("payout"))
+    return worker_pay.unionByName(staff_pay)

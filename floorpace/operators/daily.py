@@ -35,11 +35,19 @@ def active_workers(workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
             .select(F.upper("username").alias("username"), "name", "role", "equipment", "factor"))
 
 
+def longest_shifts(schedule: DataFrame) -> DataFrame:
+    """The schedule with one row for each weekday, that with the most effective hours."""
+    hours = F.coalesce(hours_rule("shift_hours", "efficiency"), F.lit(-1))
+    return (schedule.groupBy("weekday").agg(F.max_by(F.struct(*schedule.columns), hours).alias("s"))
+            .select("s.*"))
+
+
 def credit_rows(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,
-                aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+                aliases: DataFrame, rules: Rules = DEFAULT_RULES, arrival: bool = False) -> DataFrame:
     """One row per credit: (username, day, box_moves, dest_moves, pallets_out, pallets_in).
 
-    Each row carries one measure and NULL in the others; a scan counts 1.
+    Each row carries one measure and NULL in the others; a scan counts 1. With
+    ``arrival`` a scan's ``loaded_at`` comes too; log credits have none.
     """
     long = T.LongType()
     nul = F.lit(None).cast(long)
@@ -47,14 +55,15 @@ def credit_rows(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,
 
     def scans(df: DataFrame, measure: str) -> DataFrame:
         return countable(df).select(F.upper("username").alias("username"), "day",
-                                    *[(one if m == measure else nul).alias(m) for m in MEASURES])
+                                    *[(one if m == measure else nul).alias(m) for m in MEASURES],
+                                    *(["loaded_at"] if arrival else []))
 
     out = outbound_credits(log, aliases, rules).select(
         "username", "day", *[(F.col("pallets") if m == "pallets_out" else nul).alias(m) for m in MEASURES])
     inn = inbound_credits(log, aliases, rules).select(
         "username", "day", *[(F.col("pallets") if m == "pallets_in" else nul).alias(m) for m in MEASURES])
     return (scans(stored_box, "box_moves").unionByName(scans(stored_dest, "dest_moves"))
-            .unionByName(out).unionByName(inn))
+            .unionByName(out, allowMissingColumns=True).unionByName(inn, allowMissingColumns=True))
 
 
 def worker_day_spine(stored_box: DataFrame, stored_dest: DataFrame, log: DataFrame,

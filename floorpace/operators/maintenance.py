@@ -119,6 +119,17 @@ def refresh_snapshot(snapshot: DataFrame, daily: DataFrame, start, end, today, n
     return merge_snapshot(snapshot, new, d.select(*KEY), survives), new
 
 
+def changed_log_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Days whose log lines differ between two versions of the shift log.
+
+    Lines are compared as multisets over all columns: each version's lines are
+    counted with opposite signs, so only lines that differ in number remain. NULLs
+    are equal, and lines without a day are ignored.
+    """
+    signed = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1))).filter("day IS NOT NULL")
+    return signed.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0").select("day").distinct()
+
+
 def refresh_detail(detail: DataFrame, daily: DataFrame, start, end, now) -> tuple[DataFrame, DataFrame]:
     """Next export-detail state: view rows in [start, end] replace or join the table.
 

@@ -128,22 +128,24 @@ def period_credit_breakdown(daily: DataFrame, rules: Rules = DEFAULT_RULES) -> D
                  F.sum("total_moves").cast("long").alias("total_moves")))
 
 
-def bonus_ranking(totals: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Workers ranked by moves within each bonus period; ties share a rank.
+def with_rank(totals: DataFrame, moves: str, name: str) -> DataFrame:
+    """Add a worker's rank by ``moves`` within the bonus period; ties share a rank, NULL moves have none.
 
-    rank = 1 + number of workers of the period with a strictly greater total.
-    It is computed on the histogram of totals per period (one row per distinct
-    total), so the window that accumulates counts sorts distinct totals, not
-    every worker-row, and the ranks are joined back by (period, total).
+    rank = 1 + number of workers of the period with strictly more. It is
+    computed on the histogram of totals per period (one row per distinct total),
+    so the window that accumulates counts sorts distinct totals, not every
+    worker-row, and the ranks are joined back by (period, total).
     """
-    hist = totals.groupBy("period_start", "total_moves").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("period_start").orderBy(F.desc("total_moves")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = hist.select("period_start", "total_moves",
-                        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    hist = totals.filter(F.col(moves).isNotNull()).groupBy("period_start", moves).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("period_start").orderBy(F.desc(moves)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select("period_start", moves, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+    return derived_join(totals, ranks, ["period_start", moves], "left")
+
+
+def bonus_ranking(totals: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Workers ranked by moves within each bonus period; ties share a rank."""
     names = workers.select(F.upper("username").alias("username"), "name")
-    ranked = derived_join(totals, ranks, ["period_start", "total_moves"], "inner")
-    ranked = lookup_join(ranked, names, "username", "left", rules)
+    ranked = lookup_join(with_rank(totals, "total_moves", "rank"), names, "username", "left", rules)
     return (ranked.select("period_start", "period_end", "username", "name", "total_moves", "days", "rank")
             .orderBy("period_start", "rank", "username"))
 

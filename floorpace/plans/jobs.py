@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpace import schemas
-from floorpace.operators import approx, bonus, credits, daily, maintenance, measures, quality, reports, workers
+from floorpace.operators import approx, as_known, bonus, credits, daily, maintenance, measures, quality, reports, workers
+from floorpace.plans import refresh
+from floorpace.plans.store import PartedTable
 from floorpace.plans.warehouse import Warehouse
-from floorpace.shared import stored
+from floorpace.shared import new_folder, stored
 from floorpace.sources import shift_log
 
 
@@ -373,6 +375,62 @@ def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
                                upsert_pools(spark, folder), w.rules)
 
 
+def bonus_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """How late uploads change each worker's moves, rank and payout of a closed bonus period."""
+    w = Warehouse(spark, folder)
+    return as_known.bonus_adjustments(w.stored_keys("box"), w.stored_keys("dest"), w.shift_log, w.aliases, w.workers, w.schedule,
+                                      upsert_pools(spark, folder), w.table("staff"), w.rules)
+
+
+def weekly_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The written history of weekly figures, a version of each touched week for each upload date."""
+    history = refresh.load_history(spark, new_folder(spark, "weekly-history"))
+    extend_weekly_history(spark, folder, history)
+    return history.read()
+
+
+def extend_weekly_history(spark: SparkSession, folder: str, history: PartedTable) -> None:
+    """Add the upload dates that a stored history lacks; its rows stay as they are, so running it again adds nothing."""
+    w = Warehouse(spark, folder)
+    new = stored(as_known.weekly_history(w.stored_keys("box"), w.stored_keys("dest"), w.box_uploads, w.dest_uploads, w.shift_log,
+                                         w.aliases, w.workers, w.schedule, history.read(), w.rules), "weekly-history-rows")
+    if not new.isEmpty():
+        history.replace(new, [])
+
+
+def recalc_log_changes(spark: SparkSession, folder: str, snapshot: PartedTable, old_log: DataFrame, now) -> DataFrame:
+    """Bring a stored snapshot up to date after the shift log was corrected; returns the written list of changed days.
+
+    ``old_log`` is the log that the snapshot was computed with. Only days whose lines
+    changed are computed, and only their months are written. A weekday that the
+    schedule lists twice counts once, with its longest shift.
+    """
+    w = Warehouse(spark, folder)
+    days = stored(maintenance.changed_log_days(old_log, w.table("shift_log")), "changed-days")
+    if not days.isEmpty():
+        refresh.recompute_days(snapshot, days, w.daily_on(days, daily.longest_shifts(w.schedule)), now)
+    return days
+
+
+def retention_run(spark: SparkSession, folder: str, scans: dict[str, PartedTable], snapshot: PartedTable, cutoff, end, now) -> DataFrame:
+    """Purge stored scans before the cutoff, then refresh the snapshot from the cutoff to ``end``.
+
+    ``scans`` has the stored tables ``box`` and ``dest``. Published rows of purged days stay
+    as they are, since orphans are looked for only from the cutoff on. Returns a
+    written report of the scans deleted from each table.
+    """
+    w = Warehouse(spark, folder)
+    report = [(kind, refresh.purge_scans(table, cutoff)) for kind, table in sorted(scans.items())]
+    kept = F.col("day").between(F.lit(cutoff), F.lit(end))
+    view = daily.daily_productivity(scans["box"].read().filter(kept), scans["dest"].read().filter(kept), w.shift_log.filter(kept),
+                                    w.aliases, w.workers, daily.longest_shifts(w.schedule), w.rules)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(cutoff), F.lit(end))).alias("day"))
+    months = refresh.months_between(snapshot, days)
+    after, _ = maintenance.refresh_snapshot(snapshot.read(months), view, cutoff, end, end, now, "window")
+    snapshot.replace(after, months)
+    return stored(spark.createDataFrame(report, "kind string, deleted long"), "purged-scans")
+
+
 def bonus_absences(spark: SparkSession, folder: str) -> DataFrame:
     """Each active worker's absences on work days per bonus period."""
     w = Warehouse(spark, folder)

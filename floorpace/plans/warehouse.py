@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorpace.operators.daily import daily_productivity
+from floorpace.operators.joins import lookup_join
 from floorpace.operators.ingest import store_scans, stored_schema, write_stored_scans
 from floorpace.settings import DEFAULT_RULES, Rules
 from floorpace.sources.shift_log import split_shift_log
@@ -86,6 +88,25 @@ class Warehouse:
     def schedule(self) -> DataFrame:
         return self.table("work_schedule")
 
+    def daily_on(self, days: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
+        """The daily view of some days only: no other day's scans or log lines are read further than their date.
+
+        ``days`` has each day once and is a written table. Repeats of a scan have the
+        same time, so leaving out days first doesn't change which scan is stored.
+        """
+        span = days.agg(F.min("day").alias("first"), F.date_add(F.max("day"), 1).alias("end")).first()
+        only = lambda df: lookup_join(df, days, "day", "left_semi", self.rules)
+
+        def scans(kind: str) -> DataFrame:
+            if self.stored_root is not None:
+                return only(self._stored(kind))
+            uploads = self.box_uploads if kind == "box" else self.dest_uploads
+            within = (F.col("moved_at") >= F.lit(span["first"]).cast("timestamp_ntz")) & (F.col("moved_at") < F.lit(span["end"]).cast("timestamp_ntz"))
+            return store_scans(only(uploads.filter(within).withColumn("day", F.to_date("moved_at"))), kind, self.rules, keep=())
+
+        return daily_productivity(scans("box"), scans("dest"), only(self.shift_log), self.aliases, self.workers,
+                                  self.schedule if schedule is None else schedule, self.rules)
+
     def daily(self, workers: DataFrame | None = None, box: DataFrame | None = None,
               dest: DataFrame | None = None) -> DataFrame:
         """The daily productivity view, optionally over other workers or scans."""

@@ -90,6 +90,7 @@ DETAIL = _schema(("username", S), ("name", S), ("role", S), ("day", D), ("week",
 WEEKLY = _schema(("username", S), ("week_start", D), ("days", L), ("box_moves", L),
                  ("dest_moves", L), ("pallets_out", L), ("pallets_in", L), ("total_moves", L),
                  ("effective_hours", dec(15, 2)), ("moves_per_hour", dec(8, 2)))
+WEEKLY_HISTORY = _schema(("refreshed_on", D), *[(f.name, f.dataType) for f in WEEKLY.fields], ("previous_moves", L), ("change", L))
 LOAD_LOG = _schema(("kind", S), ("file_name", S), ("loaded_at", TS), ("row_count", L),
                    ("stored_rows", L), ("first_day", D), ("last_day", D))
 NOTES = _schema(("day", D), ("note", S), ("author", S), ("updated_at", TS))

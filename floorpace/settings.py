@@ -36,6 +36,8 @@ class Rules:
     # Bonus periods run from this day of a month to the day before it in the
     # next month (16th to 15th).
     period_start_day: int = 16
+    # A period's bonuses are fixed when this day of the month in which it ends begins.
+    period_close_day: int = 21
     # Bonus-pool tiers: (upper bound of billed pallets, rate per pallet); the
     # last rate applies above every bound. The whole amount takes one rate.
     pool_tiers: tuple = ((15000, 75), (25000, 85), (30000, 115))
