@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from floorpace import schemas
 from floorpace.operators import approx, as_known, bonus, credits, daily, maintenance, measures, quality, reports, workers
+from floorpace.operators.ingest import store_scans
+from floorpace.operators.joins import derived_join
 from floorpace.plans import refresh
 from floorpace.plans.store import PartedTable
 from floorpace.plans.warehouse import Warehouse
 from floorpace.shared import new_folder, stored
-from floorpace.sources import shift_log
+from floorpace.settings import DEFAULT_RULES, Rules
+from floorpace.sources import exports, shift_log
 
 
 def ingest_box_scans(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +378,28 @@ def bonus_payouts(spark: SparkSession, folder: str) -> DataFrame:
                                upsert_pools(spark, folder), w.rules)
 
 
+def load_exports(spark: SparkSession, paths: dict[str, str], files: DataFrame, root: str,
+                 rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Load plain WMS exports into stored scan tables below ``root``, written by day.
+
+    ``paths`` has a folder of CSV files for ``box`` and for ``dest``; ``files`` names kind, file
+    name and upload time of each. Returns the stored box and destination
+    scans, a load-log row for each file (also for one without a readable line),
+    and the lines set aside, all written.
+    """
+    scans, bad, kept = {}, {}, {}
+    for kind, path in paths.items():
+        records = stored(exports.read_records(spark, path, kind), f"{kind}-records")
+        scans[kind], bad[kind] = exports.scans_from_records(records, files, kind)
+        table = refresh.daily_scans(spark, root, kind)
+        table.replace(store_scans(scans[kind], kind, rules), table.parts())
+        kept[kind] = table.read()
+    log = quality.load_log(scans["box"], scans["dest"], kept["box"], kept["dest"])
+    every = derived_join(files.select("kind", "file_name", "loaded_at"), log, ["kind", "file_name", "loaded_at"], "left")
+    log = stored(every.fillna(0, ["row_count", "stored_rows"]), "load-log")
+    return kept["box"], kept["dest"], log, stored(bad["box"].unionByName(bad["dest"]), "unreadable-lines")
+
+
 def bonus_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """How late uploads change each worker's moves, rank and payout of a closed bonus period."""
     w = Warehouse(spark, folder)
