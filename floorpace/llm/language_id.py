@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpace.llm.sampling import hash_limit
+
 #: Labelled documents of each language that are learned from, at most (drawn by a hash of their text).
 LANGUAGE_ROWS = 5000
 #: Words and n-grams that the model keeps, the most frequent first, and how often one has to occur.
@@ -57,7 +59,8 @@ class Model:
     def predict(self, text: str | None, unseen: dict[str, np.ndarray]) -> tuple[str, float]:
         """The language and its share of the score; ``unseen`` keeps results for words that come again."""
         found = _WORD.findall((text or "").lower())
-        if not found or not self.languages:
+        # Fractions and other number signs match too, but are no letters.
+        if not self.languages or not any(c.isalpha() for word in found for c in word):
             return UNKNOWN, 0.0
         rows, times = [], []
         for word, n in Counter(found).items():
@@ -78,10 +81,10 @@ def train(labelled: DataFrame) -> Model:
     rows = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(rows)
     place = {x: i for i, x in enumerate(languages)}
-    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, int(min(1.0, LANGUAGE_ROWS / n) * 1_000_000))]) if rows else None
-    if share is None:
+    if not rows:
         return Model([], {}, {})
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    limits = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, hash_limit(min(1.0, LANGUAGE_ROWS / n)))])
+    chosen = labelled.filter(F.xxhash64("text") <= limits[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = {}

@@ -4,87 +4,70 @@ Each source's documents form blocks. A source that should get the share w of
 the output releases its block i at slot floor(i / w) and needs it placed by slot
 ceil((i + 1) / w). Placing the released block with the earliest deadline in
 every slot keeps each source within less than one block of its target at any
-point of the output.
+point of the output. Weights are taken exactly as they are given.
 
-The shares are whole numbers of slots in a period, so one period's schedule
-repeats and places any number of blocks. When a source runs out, the others go
-on with their weights scaled up: no document is dropped or repeated.
+When a source runs out, the others go on with their weights scaled up and their
+targets counted from there: no document is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpace.llm.numbering import number_rows
 
+#: Rows of a block; more where there would be too many blocks to place each on its own.
 BLOCK_ROWS = 16
-#: Slots in which the shares of all sources are whole; the schedule repeats after them.
-PERIOD = 1000
+MOST_BLOCKS = 500_000
+#: Places of blocks that are looked up together.
+CHUNK = 256
 #: Without given weights, a source's weight is its row count to this power, so small sources aren't drowned out.
 SIZE_POWER = 0.5
 
 
-def shares(weights: Mapping, period: int) -> dict:
-    """Whole numbers of slots for each source, 1 at least, that add up to the period."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    whole = {s: 1 + int(x) for s, x in exact.items()}
-    rest = period - sum(whole.values())
-    for s in sorted(exact, key=lambda s: int(exact[s]) - exact[s])[:rest]:
-        whole[s] += 1
-    return whole
-
-
-def schedule(slots: Mapping, period: int) -> list:
-    """The source of each slot of one period, by earliest deadline among the released blocks."""
-    released: list[list] = [[] for _ in range(period)]
-    for rank, (source, share) in enumerate(slots.items()):
-        for i in range(share):
-            released[i * period // share].append((-(-(i + 1) * period // share), rank, source))
-    ready: list = []
-    out = []
-    for new in released:
-        for block in new:
-            heapq.heappush(ready, block)
-        out.append(heapq.heappop(ready)[2])
-    return out
-
-
-def phases(rows: Mapping, weights: Mapping, block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> list[tuple]:
-    """Where the blocks of each source go, for each stretch in which the same sources have blocks left.
-
-    Each tuple has the source, its first block and the block after its last in
-    the stretch, the stretch's first output row, its period and the source's slots
-    in it.
-    """
-    left = {s: -(-n // block_rows) for s, n in rows.items() if n}
-    done = dict.fromkeys(left, 0)
-    row = 0
-    out = []
+def schedule(blocks: Mapping, weights: Mapping) -> Iterator:
+    """The source of each slot, until all blocks of all sources are placed."""
+    left = {s: n for s, n in blocks.items() if n}
     while left:
-        span = max(period, 2 * len(left))
-        plan = schedule(shares({s: weights[s] for s in left}, span), span)
-        at: dict = {s: [] for s in left}
-        for i, s in enumerate(plan):
-            at[s].append(i)
-        # The stretch ends with the first last block of a source.
-        last = {s: (n - 1) // len(at[s]) * span + at[s][(n - 1) % len(at[s])] for s, n in left.items()}
-        ended = min(last, key=last.get)
-        length = last[ended] + 1
-        for s in list(left):
-            used = length // span * len(at[s]) + sum(i < length % span for i in at[s])
-            if used:
-                out.append((s, done[s], done[s] + used, row, span, at[s]))
-            done[s] += used
-            left[s] -= used
+        exact = {s: Fraction(weights[s]) for s in left}
+        scale = math.lcm(*[w.denominator for w in exact.values()])
+        whole = {s: int(w * scale) for s, w in exact.items()}
+        total = sum(whole.values())
+        # One block of each source is in one of the heaps: released ones by deadline, the others by release.
+        ready = [(-(-total // w), rank, s, 0) for rank, (s, w) in enumerate(whole.items())]
+        heapq.heapify(ready)
+        waiting: list[tuple] = []
+        slot, going = 0, True
+        while going:
+            while waiting and waiting[0][0] <= slot:
+                _, rank, s, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(i + 1) * total // whole[s]), rank, s, i))
+            _, rank, s, i = heapq.heappop(ready)
+            yield s
+            heapq.heappush(waiting, ((i + 1) * total // whole[s], rank, s, i + 1))
+            left[s] -= 1
+            slot += 1
             if not left[s]:
                 del left[s]
-        row += length * block_rows - (-rows[ended] % block_rows)
-    return out
+                going = False
+
+
+def places(rows: Mapping, weights: Mapping, block_rows: int) -> pd.DataFrame:
+    """The first output row of each block: for each source and chunk of its blocks a list."""
+    first: dict = {s: [] for s in rows}
+    at = 0
+    for s in schedule({s: -(-n // block_rows) for s, n in rows.items()}, weights):
+        first[s].append(at)
+        at += min(block_rows, rows[s] - (len(first[s]) - 1) * block_rows)
+    chunks = [(s, i // CHUNK, starts[i:i + CHUNK]) for s, starts in first.items() for i in range(0, len(starts), CHUNK)]
+    return pd.DataFrame(chunks, columns=["__source", "__chunk", "__starts"])
 
 
 def mix(docs: DataFrame, weights: Mapping | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -93,23 +76,23 @@ def mix(docs: DataFrame, weights: Mapping | None = None, block_rows: int = BLOCK
     ``weights`` has a positive weight for each source; those that it doesn't name get
     the smallest weight given. Without it, weights follow from the row counts. A
     NULL source is a source of its own. The number of sources has to fit in the
-    driver, not that of rows.
+    driver, not that of rows. Blocks have ``block_rows`` rows, or more where that would give
+    over ``MOST_BLOCKS`` blocks; the last block of a source may be shorter.
     """
-    spark = docs.sparkSession
     rows = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
     given = weights or {s: n**SIZE_POWER for s, n in rows.items()}
-    weight = {s: given.get(s, min(given.values())) for s in sorted(rows, key=lambda s: (s is None, s))}
-    plan = spark.createDataFrame(phases(rows, weight, block_rows),
-                                 "__source string, __from long, __to long, __first long, __span int, __at array<int>")
+    order = sorted(rows, key=lambda s: (s is None, s))
+    weight = {s: given.get(s, min(given.values())) for s in order}
+    size = max(block_rows, -(-sum(rows.values()) // MOST_BLOCKS))
+    schema = "__source string, __chunk long, __starts array<long>"
+    plan = docs.sparkSession.createDataFrame(places({s: rows[s] for s in order}, weight, size), schema)
     keyed = number_rows(docs.withColumn("__text", F.xxhash64("text")), "source", ["doc_id", "__text"], "__number")
-    block, share = F.floor(F.col("__number") / block_rows), F.size("__at")
-    i = block - F.col("__from")
-    slot = F.floor(i / share) * F.col("__span") + F.get("__at", F.pmod(i, share).cast("int"))
-    here = F.col("source").cast("string").eqNullSafe(F.col("__source")) & (block >= F.col("__from")) & (block < F.col("__to"))
-    # The plan has rows for sources and stretches, which the driver has just made.
+    block = F.floor(F.col("__number") / size)
+    here = F.col("source").cast("string").eqNullSafe(F.col("__source")) & (F.floor(block / CHUNK) == F.col("__chunk"))
+    start = F.get("__starts", F.pmod(block, F.lit(CHUNK)).cast("int"))
+    # The plan has a number for each block, at most MOST_BLOCKS and one for each source.
     return keyed.join(F.broadcast(plan), here).select(
-        *[keyed[c] for c in docs.columns if c != "position"],
-        (F.col("__first") + slot * block_rows + F.pmod("__number", F.lit(block_rows))).cast("long").alias("position"))
+        *[keyed[c] for c in docs.columns if c != "position"], (start + F.pmod("__number", F.lit(size))).cast("long").alias("position"))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpace.llm.sampling import drawn
 from floorpace.llm.shingles import let, shingles
 from floorpace.shared import stored
 
@@ -59,7 +60,7 @@ def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
 def sampled(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows at most, the same each time, drawn by a hash of their text."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.filter(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df.filter(drawn(share, "text", F.lit(7)))
 
 
 def without_copies(df: DataFrame) -> DataFrame:

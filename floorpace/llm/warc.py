@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorpace.llm.sampling import drawn
 from floorpace.shared import new_folder
 
 #: First four bytes of the frame that holds the dictionary, and an empty frame to skip.
@@ -119,8 +120,7 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
     digest = F.unhex(F.sha1(payload))
     size, rows = pages.agg(F.sum(F.octet_length(payload)), F.count("*")).first()
     # Drawn by a hash, so that the tasks send the driver no more than the sample.
-    share = int(min(1.0, SAMPLE_RECORDS / max(1, rows)) * 1_000_000)
-    sample = pages.filter(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share)
+    sample = pages.filter(drawn(min(1.0, SAMPLE_RECORDS / max(1, rows)), "page_id", "url"))
     sample = sample.select("page_id", "url", F.substring(payload, 1, SAMPLE_BYTES).alias("html")).collect()
     dictionary = build_dictionary([record(r.page_id, r.url, r.html.encode()[:SAMPLE_BYTES], None) for r in sample])
 

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import islice
 
 import pytest
 import zstandard
@@ -89,13 +91,24 @@ def test_differencing_loses_nothing(sizes):
     assert max(sums.values()) - min(sums[k] for k in range(4)) <= max(sizes)
 
 
-def test_schedule_stays_within_a_block_of_its_target():
-    share = mixing.shares({"a": 5.5, "b": 3, "c": 1, "d": 0.01}, 1000)
+@pytest.mark.parametrize("weights", [[1, 1, 1], [0.9, 0.0999, 0.0001], [5.5, 3, 1, 0.01], [2**0.5, 3**0.5, 7], [1]])
+def test_sources_stay_within_a_block_of_their_exact_weights(weights):
+    weight = dict(enumerate(weights))
+    share = {s: Fraction(w) / sum(map(Fraction, weights)) for s, w in weight.items()}
     done = Counter()
-    for slot, source in enumerate(mixing.schedule(share, 1000), 1):
+    slots = islice(mixing.schedule(dict.fromkeys(weight, 10**9), weight), 100_000)
+    for slot, source in enumerate(slots, 1):
         done[source] += 1
-        assert all(abs(done[s] - n * slot / 1000) < 1 for s, n in share.items())
-    assert done == share
+        assert abs(done[source] - share[source] * slot) < 1
+        if slot % 997 == 0:
+            assert all(abs(done[s] - share[s] * slot) < 1 for s in weight)
+
+
+def test_sources_that_run_out_leave_their_place_to_the_others():
+    got = list(mixing.schedule({"a": 5, "b": 40, "c": 0, "d": 45}, {"a": 1, "b": 1, "c": 1, "d": 2}))
+    assert Counter(got) == {"a": 5, "b": 40, "d": 45}
+    rest = got[max(i for i, s in enumerate(got) if s == "a") + 1:]
+    assert abs(Counter(rest[:30])["d"] - 20) < 1
 
 
 def test_mixture_places_every_row_once(spark):
@@ -151,11 +164,11 @@ def test_toxicity_is_learned_from_labels(spark):
 def test_language_is_learned_and_unseen_words_back_off(spark):
     r = random.Random(4)
     rows = [(i, words(r, "abcde" if i % 2 else "defgh"), "xx" if i % 2 else "yy", None) for i in range(400)]
-    odd = [(1001, None, "xx", None), (1002, "12 !", None, None), (None, "abcabcabc", None, None)]
+    odd = [(1001, None, "xx", None), (1002, "12 !", None, None), (1003, "½ ² ① Ⅷ", None, None), (None, "abcabcabc", None, None)]
     got = {x.doc_id: x for x in language_id.identify(docs(spark, rows + odd)).collect()}
     held = [x.lang_pred == ("xx" if i % 2 else "yy") for i, x in got.items() if i is not None and i < 400 and x.held_out]
     assert len(held) > 60 and all(held)
-    assert (got[1001].lang_pred, got[1002].lang_pred, got[None].lang_pred) == ("und", "und", "xx")
+    assert (got[1001].lang_pred, got[1002].lang_pred, got[1003].lang_pred, got[None].lang_pred) == ("und", "und", "und", "xx")
     assert language_id.identify(docs(spark, [])).count() == 0
 
 
