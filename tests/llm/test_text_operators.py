@@ -1,6 +1,7 @@
 """Fingerprints, decontamination, line dedup and near-duplicates against brute force on small rows."""
 
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,38 @@ def test_long_passages_are_removed_in_any_layout(spark):
     assert got == {1: (rows[0][1], []), 2: ("", [0]), 3: (f"{own[2]} {own[3]}", []), 4: (f"{own[4]}\n{own[5]}", [1, 2]), 5: (said[0], [])}
 
 
+def test_wrapped_copies_of_passages_are_removed(spark):
+    """Copies of 52 to 200 words, broken into lines of any width, between lines of their own."""
+    rows, expected, bare = [], {}, {}
+    for i in range(60):
+        r, width = random.Random(i), 20 + 3 * i
+        said = [" ".join(prose(1000 + 20 * i + k, r.randint(4, 20))) + r.choice(".?!") for k in range(r.randint(13, 16))]
+        own = [" ".join(prose(5000 + 2 * i + k, 12)) + "." for k in (0, 1)]
+        rows += [(i, " ".join(said)), (1000 + i, "\n".join([own[0], *textwrap.wrap(" ".join(said), width), own[1]]))]
+        expected[1000 + i] = own
+        unmarked = " ".join(prose(9000 + i, 200))
+        rows += [(2000 + i, unmarked), (3000 + i, "\n".join([own[0], *textwrap.wrap(unmarked, width)]))]
+        bare[3000 + i] = len(own[0].split())
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()}
+    assert all(got[i] == t for i, t in rows if i < 1000 or 2000 <= i < 3000)
+    for i, own in expected.items():
+        assert got[i].startswith(own[0]) and got[i].endswith(own[1])
+        # Windows end with the first sentence beyond 50 words, so a last short one may stay.
+        assert len(got[i].split()) <= 24 + 20
+    assert sum(got[i] == "\n".join(own) for i, own in expected.items()) > 40
+    # Without marks some words stay at either end of the copy.
+    assert all(len(got[i].split()) - n <= 3 * line_dedup.CHOICE_WORDS for i, n in bare.items())
+
+
+def test_a_line_that_most_documents_share(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARED_BY", 20)
+    monkeypatch.setattr(line_dedup, "SHARED_SHARE", 10)
+    shared = "\n".join(" ".join(prose(k, 5)) for k in range(3))
+    rows = [(i, f"{shared}\nown {i}") for i in range(400)] + [(i, f"own {i}\nx {i % 50}\ny\nz") for i in range(400, 500)]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs(spark, rows)).collect()}
+    assert got == {i: t if i == 0 or 400 <= i < 450 else f"own {i}" for i, t in rows}
+
+
 def test_near_duplicates_find_edited_copies(spark):
     base = prose(7, 400)
     rows = [(i, " ".join(prose(100 + i, 200))) for i in range(20)]
