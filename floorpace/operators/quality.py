@@ -182,8 +182,3 @@ def audit_constraints(spark: SparkSession, workers: DataFrame, aliases: DataFram
     for f in found[1:]:
         out = out.unionByName(f)
     return out
-
-
-def append_load_log(rows: DataFrame, path: str) -> None:
-    """Append load-log rows to the load log table (one small file per load)."""
-    rows.coalesce(1).write.mode("append").parquet(path)

@@ -15,7 +15,7 @@ from floorpace.operators import approx, as_known, bonus, credits, daily, mainten
 from floorpace.operators.ingest import store_scans
 from floorpace.operators.joins import derived_join
 from floorpace.plans import refresh
-from floorpace.plans.store import PartedTable
+from floorpace.plans.store import PartedTable, append_missing
 from floorpace.plans.warehouse import Warehouse
 from floorpace.shared import new_folder, stored
 from floorpace.settings import DEFAULT_RULES, Rules
@@ -252,16 +252,24 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_uploads(w.box_uploads, w.dest_uploads)
 
 
-def record_load_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The written load log: one row per scan upload."""
+UPLOAD = ["kind", "file_name", "loaded_at"]
+
+
+def record_load_log(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """The load log with a row for each scan upload; uploads that the table at ``log`` has are not added again.
+
+    Without ``log`` a new table is begun in the shared folder.
+    """
     w = Warehouse(spark, folder)
-    return stored(quality.load_log(w.box_uploads, w.dest_uploads, w.stored_keys("box"), w.stored_keys("dest")), "load-log")
+    rows = quality.load_log(w.box_uploads, w.dest_uploads, w.stored_keys("box"), w.stored_keys("dest"))
+    return append_missing(rows, log or new_folder(spark, "load-log"), UPLOAD)
 
 
-def upload_durations(spark: SparkSession, folder: str) -> DataFrame:
-    """The written log of each upload's processing time, uploader and rows."""
+def upload_durations(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """The log of each upload's processing time, uploader and rows, kept as the load log is."""
     w = Warehouse(spark, folder)
-    return stored(quality.upload_durations(w.box_uploads, w.dest_uploads, w.table("upload_events")), "durations")
+    rows = quality.upload_durations(w.box_uploads, w.dest_uploads, w.table("upload_events"))
+    return append_missing(rows, log or new_folder(spark, "durations"), UPLOAD)
 
 
 def unresolved_log_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,12 +354,17 @@ def purge_history(spark: SparkSession, folder: str, cutoff) -> DataFrame:
 
 
 def load_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot after replaying every scan upload in arrival order."""
-    from floorpace.plans.cycle import replay_snapshot
+    """The stored snapshot after loading every scan upload in arrival order.
+
+    The uploads are applied as one batch, which leaves the same state as one after
+    the other: stored scans, snapshot, weekly table, pending logins and load log.
+    """
+    from floorpace.plans.cycle import LoadCycle
 
     w = Warehouse(spark, folder)
-    return replay_snapshot(w.box_uploads, w.dest_uploads, w.shift_log, w.aliases, w.workers,
-                           w.schedule, w.rules)
+    cycle = LoadCycle(spark, new_folder(spark, "load-cycle"), w.rules)
+    cycle.run(0, w.box_uploads, w.dest_uploads, w.shift_log, w.aliases, w.workers, w.schedule)
+    return cycle.snapshot.read()
 
 
 def suggest_pending_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,13 +459,10 @@ def retention_run(spark: SparkSession, folder: str, scans: dict[str, PartedTable
     """
     w = Warehouse(spark, folder)
     report = [(kind, refresh.purge_scans(table, cutoff)) for kind, table in sorted(scans.items())]
-    kept = F.col("day").between(F.lit(cutoff), F.lit(end))
+    kept = F.col("day") >= F.lit(cutoff)
     view = daily.daily_productivity(scans["box"].read().filter(kept), scans["dest"].read().filter(kept), w.shift_log.filter(kept),
                                     w.aliases, w.workers, daily.longest_shifts(w.schedule), w.rules)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(cutoff), F.lit(end))).alias("day"))
-    months = refresh.months_between(snapshot, days)
-    after, _ = maintenance.refresh_snapshot(snapshot.read(months), view, cutoff, end, end, now, "window")
-    snapshot.replace(after, months)
+    refresh.refresh_stored_snapshot(snapshot, view, cutoff, end, end, now, snapshot.next_commit(), "window")
     return stored(spark.createDataFrame(report, "kind string, deleted long"), "purged-scans")
 
 
