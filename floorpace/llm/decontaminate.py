@@ -1,11 +1,12 @@
 """Benchmark decontamination by question templates.
 
 A question can leak into a corpus with other numbers, names and units. Both
-sides are therefore rewritten to templates: a number, a capitalised name inside
-a sentence and a unit after a number each become a typed placeholder. Windows
+sides are therefore rewritten to templates: a number, a capitalised name of one or
+more words and a unit after a number each become a typed placeholder. Windows
 of template words are hash-joined, and a match counts only where the values in
 the placeholders are consistent: one value of the question always stands for
-one value in the document. Everything here is DataFrame operations.
+one value in the document. Words may be added or left out between matches.
+Everything here is DataFrame operations.
 
 NULL and empty texts match nothing. A benchmark item of fewer words than a
 window is one window of all its words, and documents are searched for windows of
@@ -25,14 +26,22 @@ from pyspark.sql import functions as F
 from floorpace.llm.shingles import windows
 
 WINDOW_WORDS = 8
-#: Share of an item's windows that a document has to hold, in order and in place.
-COVERAGE = 0.6
+#: Share of an item's words that have to lie in windows which a document holds, in place up to some words more or less.
+COVERAGE = 0.7
+SHIFT_WORDS = 4
 #: Benchmark windows that are broadcast at once; more are joined in several passes.
 BROADCAST_WINDOWS = 1_000_000
 
 UNITS = ("mm cm dm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hours minutes seconds days weeks months "
          "years meters metres kilometers kilometres miles feet inches grams kilograms pounds liters litres gallons "
          "dollars euros cents percent degrees").split()
+#: Words that often begin a sentence and are no names there.
+OPENERS = ("A After All Also An And Another Are As At Before Both But By Can Consider Did Do Does During Each Every Find For From Given Has Have "
+           "He Her His How If In Is It Its Let No Not Now Of On One Only Or Our She Since So Some Suppose That The Their Then There These They "
+           "This Those To Two Under Was We Were What When Where Which While Who Whose Why Will With You Your "
+           "Le La Les Un Une Des Du De Il Elle Ils Elles On Ce Cette Quel Quelle Si Dans Pour Que Qui Comment Combien "
+           "El Los Las Una Unos En Con Para Por Si Es Se Su Como Cuando Cual Cuanto "
+           "Der Die Das Ein Eine Es Er Sie Wir Ich Wie Was Wer Wo Wenn Im Am Auf Mit Von Zu Und").split()
 #: Signs that mark a word as the value of a placeholder; they can't be part of a word.
 NUMBER, NAME, UNIT = "#", "@", "~"
 
@@ -40,7 +49,9 @@ NUMBER, NAME, UNIT = "#", "@", "~"
 def template_words(text: Column) -> Column:
     """The words of a text in lower case; values of placeholders start with their type's sign."""
     t = F.regexp_replace(F.coalesce(text, F.lit("")), r"[#@~]", " ")
-    t = F.regexp_replace(t, r"(\p{Lu}(?<=[\p{Ll},;] .)\p{L}+)", NAME + "$1")
+    opener = rf"(?<!(?<!\p{{L}})(?:{'|'.join(sorted(set(OPENERS)))}))"
+    t = F.regexp_replace(t, rf"(\p{{Lu}}(?:(?<=[\p{{Ll}},;] .)\p{{L}}+|(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++{opener}))", NAME + "$1")
+    t = F.regexp_replace(t, rf" {NAME}(?<={NAME}\p{{L}}{{1,40}} {NAME})", "_")
     number = rf"(\p{{N}}(?<![\p{{L}}\p{{N}}].)\p{{N}}*)(?:[.,](\p{{N}}+))*(?:\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))?"
     t = F.when(t.rlike(r"\p{N}"), F.regexp_replace(t, number, f" {NUMBER}$1_$2 {UNIT}$3 ")).otherwise(t)
     return F.filter(F.split(F.lower(t), r"[^\p{L}\p{N}#@~_]+"), lambda w: ~w.isin("", "_", UNIT, NUMBER, NAME))
@@ -65,12 +76,17 @@ def _item_windows(benchmark: DataFrame, length: int, width: int) -> DataFrame:
     """The windows by which items are found: of items of ``length`` words, or of at least so many if it is the ``width``."""
     items = _windows(benchmark.filter("item_id is not null"), [F.col("item_id")], "item", length)
     items = items.filter(F.size("words") >= length if length == width else F.size("words") == length).select(
-        "item_id", "item_at", "window", _values("item_at", "words", length).alias("item_values"))
+        "item_id", "item_at", "window", _values("item_at", "words", length).alias("item_values"), F.lit(length).alias("length"))
     telling = F.size("item_values") <= length // 2
     items = items.withColumn("literal", ~F.max(telling).over(W.partitionBy("item_id")))
     return items.filter(telling | F.col("literal"))
 
 
+def _words_in(windows: Column, length: Column) -> Column:
+    """How many words of an item lie in some of its windows; ``windows`` has their first words."""
+    return F.size(F.array_distinct(F.flatten(F.transform(windows, lambda at: F.sequence(at, at + length - 1)))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, coverage: float = COVERAGE,
                at_once: int = BROADCAST_WINDOWS) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values.
@@ -78,8 +94,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     don't matter. Returns a row for each document and item found: doc_id,
     text_hash (tells documents apart whose doc_id is NULL or repeated), item_id,
-    at (word where the item starts), matched and item_windows, changed_values
-    (placeholders whose value differs; 0 for a verbatim copy).
+    at (word where the item starts), matched and item_words (words in windows that
+    match, and in all windows), changed_values (placeholders whose value differs; 0
+    for a verbatim copy).
 
     The benchmark's windows are broadcast after a count. Beyond ``at_once`` of
     them they are joined in several passes over the documents, each with a part
@@ -88,7 +105,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
     short = benchmark.filter("item_id is not null").select(F.size(template_words(F.col("text"))).alias("n")).distinct()
     lengths = [width, *sorted(r.n for r in short.filter((F.col("n") > 0) & (F.col("n") < width)).collect())]
     by_length = {n: _item_windows(benchmark, n, width) for n in lengths}
-    sizes = reduce(DataFrame.unionByName, by_length.values()).groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+    sizes = reduce(DataFrame.unionByName, by_length.values()).groupBy("item_id").agg(
+        _words_in(F.collect_set("item_at"), F.max("length")).alias("item_words"))
     hits = None
     for length, items in by_length.items():
         passes = -(-max(1, items.count()) // at_once)
@@ -97,23 +115,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
             found = (_windows(docs, [F.col("doc_id"), F.xxhash64("text").alias("text_hash")], "doc", length)
                      .join(F.broadcast(part), "window")
                      .select("doc_id", "text_hash", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("at"),
-                             "literal", "item_values", _values("doc_at", "words", length).alias("doc_values")))
+                             "length", "literal", "item_values", _values("doc_at", "words", length).alias("doc_values")))
             hits = found if hits is None else hits.unionByName(found)
-    place = ["doc_id", "text_hash", "item_id", "at"]
+    # Places that differ by up to SHIFT_WORDS are together in one of two overlapping stretches at least.
+    near = [F.floor((F.col("at") + shift) / (2 * SHIFT_WORDS)) * 2 + i for i, shift in enumerate((0, SHIFT_WORDS))]
+    hits = hits.withColumn("near", F.explode(F.array(*near)))
+    place = ["doc_id", "text_hash", "item_id", "near"]
     # The values of a place are those of one item, so the set is as small as the item.
     # As a filter, the comparison would move into the join and copy the words of every window.
     holds = ~F.col("literal") | (F.col("item_values") == F.col("doc_values"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.when(holds, F.arrays_zip("item_values", "doc_values")))))
-    matched = hits.groupBy(*place).agg(F.countDistinct(F.when(holds, F.col("item_at"))).alias("matched"), pairs.alias("pairs"))
+    matched = hits.groupBy(*place).agg(F.collect_set(F.when(holds, F.col("item_at"))).alias("windows"), F.max("length").alias("length"),
+                                       F.min("at").alias("at"), pairs.alias("pairs"))
+    matched = matched.withColumn("matched", _words_in(F.col("windows"), F.col("length")))
     consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))) == F.size("pairs")
     changed = F.size(F.filter("pairs", lambda p: p["item_values"] != p["doc_values"]))
     whole = (matched.join(sizes, "item_id")
-             .filter(consistent & (F.col("matched") >= coverage * F.col("item_windows")))
-             .select(*place, "matched", "item_windows", changed.alias("changed_values")))
+             .filter(consistent & (F.col("matched") >= coverage * F.col("item_words")))
+             .select("doc_id", "text_hash", "item_id", "at", "matched", "item_words", changed.alias("changed_values")))
     # An item that a document repeats is reported once, where it matches best.
-    best = F.max(F.struct("matched", (-F.col("at")).alias("first"), "item_windows", "changed_values")).alias("b")
+    best = F.max(F.struct("matched", (-F.col("at")).alias("first"), "item_words", "changed_values")).alias("b")
     return whole.groupBy("doc_id", "text_hash", "item_id").agg(best).select(
-        "doc_id", "text_hash", "item_id", (-F.col("b.first")).alias("at"), "b.matched", "b.item_windows", "b.changed_values")
+        "doc_id", "text_hash", "item_id", (-F.col("b.first")).alias("at"), "b.matched", "b.item_words", "b.changed_values")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -79,6 +79,20 @@ def test_short_items_and_items_of_numbers_are_found_inside_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_questions_with_other_names_and_added_words_are_found(spark):
+    apples = "Tom has 12 apples. Tom gives 5 to Mary. How many apples does Tom have left?"
+    words = prose(77, 24)
+    items = [apples, " ".join(words)]
+    changed = [apples.replace("Tom", "Ann"), apples.replace("Tom", "Mary Ann").replace("Mary.", "Lee."), apples.replace("12", "31").replace("Tom", "Ben"),
+               " ".join([*words[:12], "really", *words[12:]]), " ".join([*words[:11], "else", *words[12:]])]
+    clean = [apples.replace("Tom gives", "Sue gives"), "Tom has many friends. How many apples does the shop have left?", " ".join(words[:14]),
+             " ".join(words[12:] + words[:12])]
+    around = " ".join(prose(78, 30))
+    rows = [(i, f"{around}. {t} {around}") for i, t in enumerate(changed + clean)]
+    found = decontaminate.find_leaks(docs(spark, rows), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)]
+
+
 def brute_lines(texts):
     """Texts by id; equal windows beyond the first go, but for the lines of an overlapping first one."""
     first, gone = {}, {}
