@@ -142,7 +142,9 @@ def with_slots(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = docs.select("__file", "__row", text_key(F.col("text")).alias("text_key"), text_bytes(F.col("text")).alias("size"))
     placed = balance(rows.groupBy("text_key").agg(F.sum("size").alias("size")), shards)
     placed = stored(rows.join(placed, "text_key").select("__file", "__row", "shard"), "placed")
-    before = W.partitionBy("shard").orderBy("__file").rowsBetween(W.unboundedPreceding, -1)
+    # A longer name of the same table has a larger number.
+    in_order = [F.length(F.col("__file").cast("string")), F.col("__file")]
+    before = W.partitionBy("shard").orderBy(*in_order).rowsBetween(W.unboundedPreceding, -1)
     shift = placed.groupBy("shard", "__file").agg(F.count("*").alias("n")).select(
         "shard", "__file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     nth = F.row_number().over(W.partitionBy("shard", "__file").orderBy("__row"))
