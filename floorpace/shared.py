@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only where neither that setting nor a checkpoint folder exists, as in a
-    local test session, a temporary folder is made and set for the session.
+    Only a local session without that setting or a checkpoint folder gets a
+    temporary folder; on a cluster, whose machines share none, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir has to name a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floorpace-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
