@@ -49,8 +49,9 @@ NUMBER, NAME, UNIT = "#", "@", "~"
 def template_words(text: Column) -> Column:
     """The words of a text in lower case; values of placeholders start with their type's sign."""
     t = F.regexp_replace(F.coalesce(text, F.lit("")), r"[#@~]", " ")
-    opener = rf"(?<!(?<!\p{{L}})(?:{'|'.join(sorted(set(OPENERS)))}))"
-    t = F.regexp_replace(t, rf"(\p{{Lu}}(?:(?<=[\p{{Ll}},;] .)\p{{L}}+|(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++{opener}))", NAME + "$1")
+    # Looked up from the capital on, and only there.
+    opener = rf"(?<!(?=(?:{'|'.join(sorted(set(OPENERS)))})(?!\p{{L}})).)"
+    t = F.regexp_replace(t, rf"(\p{{Lu}}(?:(?<=[\p{{Ll}},;] .)\p{{L}}+|(?<![\p{{L}}\p{{N}}].){opener}\p{{Ll}}++))", NAME + "$1")
     t = F.regexp_replace(t, rf" {NAME}(?<={NAME}\p{{L}}{{1,40}} {NAME})", "_")
     number = rf"(\p{{N}}(?<![\p{{L}}\p{{N}}].)\p{{N}}*)(?:[.,](\p{{N}}+))*(?:\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))?"
     t = F.when(t.rlike(r"\p{N}"), F.regexp_replace(t, number, f" {NUMBER}$1_$2 {UNIT}$3 ")).otherwise(t)
