@@ -128,18 +128,18 @@ def period_credit_breakdown(daily: DataFrame, rules: Rules = DEFAULT_RULES) -> D
                  F.sum("total_moves").cast("long").alias("total_moves")))
 
 
-def with_rank(totals: DataFrame, moves: str, name: str) -> DataFrame:
+def with_rank(totals: DataFrame, moves: str, name: str, within: tuple[str, ...] = ("period_start",)) -> DataFrame:
     """Add a worker's rank by ``moves`` within the bonus period; ties share a rank, NULL moves have none.
 
-    rank = 1 + number of workers of the period with strictly more. It is
-    computed on the histogram of totals per period (one row per distinct total),
+    rank = 1 + number of workers of the period (or of the group that ``within``
+    names) with strictly more. It is computed on the histogram of totals per period (one row per distinct total),
     so the window that accumulates counts sorts distinct totals, not every
     worker-row, and the ranks are joined back by (period, total).
     """
-    hist = totals.filter(F.col(moves).isNotNull()).groupBy("period_start", moves).agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("period_start").orderBy(F.desc(moves)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select("period_start", moves, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
-    return derived_join(totals, ranks, ["period_start", moves], "left")
+    hist = totals.filter(F.col(moves).isNotNull()).groupBy(*within, moves).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*within).orderBy(F.desc(moves)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(*within, moves, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+    return derived_join(totals, ranks, [*within, moves], "left")
 
 
 def bonus_ranking(totals: DataFrame, workers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

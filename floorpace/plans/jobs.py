@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpace import schemas
-from floorpace.operators import approx, as_known, bonus, credits, daily, maintenance, measures, quality, reports, workers
+from floorpace.operators import approx, as_known, bonus, credits, daily, maintenance, measures, pay_checks, quality, reports, workers
 from floorpace.operators.ingest import store_scans
 from floorpace.operators.joins import derived_join
 from floorpace.plans import refresh
@@ -482,3 +482,21 @@ def hourly_moves_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Valid moves by kind, weekday and hour of day."""
     w = Warehouse(spark, folder)
     return reports.hourly_moves_profile(w.stored_box, w.stored_dest)
+
+
+def measured_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours that each active worker's scans of a day span, without pauses, beside the planned ones."""
+    w = Warehouse(spark, folder)
+    return pay_checks.measured_hours(w.stored_keys("box"), w.stored_keys("dest"), w.workers, w.schedule, w.rules)
+
+
+def undone_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves that put a pallet back where the move before took it from."""
+    w = Warehouse(spark, folder)
+    return pay_checks.undone_moves(w.stored_keys("box"), w.stored_keys("dest"), w.rules)
+
+
+def bonus_rule_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Each worker's bonus rank under other readings of the counting rules."""
+    w = Warehouse(spark, folder)
+    return pay_checks.bonus_rule_scenarios(w.stored_keys("box"), w.stored_keys("dest"), w.shift_log, w.aliases, w.workers, w.schedule, w.rules)
