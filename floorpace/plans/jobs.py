@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorpace import schemas
-from floorpace.operators import approx, as_known, bonus, credits, daily, maintenance, measures, pay_checks, quality, reports, workers
+from floorpace.operators import approx, as_known, bonus, credits, daily, daily_sketches, maintenance, measures, pay_checks, quality, reports, workers
 from floorpace.operators.ingest import store_scans
 from floorpace.operators.joins import derived_join
 from floorpace.plans import refresh
@@ -500,3 +500,10 @@ def bonus_rule_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's bonus rank under other readings of the counting rules."""
     w = Warehouse(spark, folder)
     return pay_checks.bonus_rule_scenarios(w.stored_keys("box"), w.stored_keys("dest"), w.shift_log, w.aliases, w.workers, w.schedule, w.rules)
+
+
+def approx_range_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labels and typical hourly rates per week and bonus period, read from a written table of daily summaries."""
+    w = Warehouse(spark, folder)
+    summaries = stored(daily_sketches.daily_summaries(w.box_uploads, w.dest_uploads, w.daily()), "daily-summaries")
+    return daily_sketches.range_figures(summaries, w.rules)
