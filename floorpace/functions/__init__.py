@@ -6,6 +6,7 @@ from floorpace.functions.rules import (
     calendar_fields,
     effective_hours,
     in_shift,
+    microseconds,
     moves_per_hour,
     pool_rate,
     ratio_2dp,
@@ -21,7 +22,7 @@ __all__ = [
     "bonus_period_start",
     "calendar_fields",
     "effective_hours",
-    "in_shift",
+    "in_shift", "microseconds",
     "moves_per_hour",
     "pool_rate",
     "ratio_2dp",

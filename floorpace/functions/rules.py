@@ -28,6 +28,12 @@ def wall_clock(ts, zone: str | None = None) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast(T.TimestampNTZType()))
 
 
+def microseconds(span) -> Column:
+    """A span between two times in microseconds."""
+    part = lambda name, us: (F.extract(F.lit(name), _col(span)) * F.lit(us).cast("long")).cast("long")
+    return part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)
+
+
 def in_shift(ts, rules: Rules = DEFAULT_RULES, zone: str | None = None) -> Column:
     """True while the hour is at most the last shift hour (00:00:00 to 18:59:59)."""
     return F.hour(wall_clock(ts, zone)) <= F.lit(rules.last_shift_hour)

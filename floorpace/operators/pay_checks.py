@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from floorpace.functions import bonus_period_start, calendar_fields, weighted_pallets
+from floorpace.functions import bonus_period_start, calendar_fields, microseconds, weighted_pallets
 from floorpace.operators.credits import inbound_credits, outbound_credits, resolve_names
 from floorpace.operators.daily import active_workers, effective_hours, longest_shifts
 from floorpace.operators.joins import derived_join, lookup_join, small_side
@@ -20,10 +20,8 @@ PAUSE_MINUTES = 60
 
 def hours(span: Column) -> Column:
     """A time span in hours, rounded once to 2 places, halves away from zero."""
-    part = lambda name, us: (F.extract(F.lit(name), span) * F.lit(us).cast("long")).cast("long")
-    us = part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)
     hundredth = 36_000_000
-    rounded = us + hundredth // 2
+    rounded = microseconds(span) + hundredth // 2
     return ((rounded - rounded % hundredth) / (100 * hundredth)).cast("decimal(5,2)")
 
 
