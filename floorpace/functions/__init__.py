@@ -22,7 +22,8 @@ __all__ = [
     "bonus_period_start",
     "calendar_fields",
     "effective_hours",
-    "in_shift", "microseconds",
+    "in_shift",
+    "microseconds",
     "moves_per_hour",
     "pool_rate",
     "ratio_2dp",
