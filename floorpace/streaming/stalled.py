@@ -62,7 +62,7 @@ def stalled_uploads(events: DataFrame, span_minutes: int = SPAN_MINUTES, delay:
         known = [tuple(e) for e in state.get[0]] if state.exists else []
         if not state.hasTimedOut:
             for pdf in batches:
-                known += [(int(i), step, None if pd.isna(n) else int(n), int(at), None if pd.isna(by) else by) for i, step, n, at, by in
+                known += [(None if i is None else int(i), step, None if pd.isna(n) else int(n), int(at), None if pd.isna(by) else by) for i, step, n, at, by in
                           zip(*(pdf[c] for c in _EVENT), strict=True)]
         now = state.getCurrentWatermarkMs() * 1000
         stalled, left = judge(known, now, span)
@@ -73,12 +73,14 @@ def stalled_uploads(events: DataFrame, span_minutes: int = SPAN_MINUTES, delay:
         else:
             state.remove()
         rows = [(s[0], *key, pd.Timestamp(s[3], unit="us"), s[4], failed, lines) for s, failed, lines in stalled]
-        yield pd.DataFrame(rows, columns=STALLED.names)
+        if rows:
+            yield pd.DataFrame(rows, columns=STALLED.names)
 
     # Watermarks need a time with a zone; the wall-clock time is read as UTC, whatever the session's zone.
     us = microseconds(F.col("happened_at") - F.lit("1970-01-01").cast("timestamp_ntz"))
     steps = (events.withColumn("us", us).withColumn("clock", F.timestamp_micros("us")).withWatermark("clock", delay)
-             .select(*UPLOAD, *_EVENT, "clock"))
+             # As text, ids stay exact beside NULL ones.
+             .withColumn("event_id", F.col("event_id").cast("string")).select(*UPLOAD, *_EVENT, "clock"))
     return steps.groupBy(*UPLOAD).applyInPandasWithState(watch, STALLED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
