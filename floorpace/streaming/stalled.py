@@ -62,8 +62,8 @@ def stalled_uploads(events: DataFrame, span_minutes: int = SPAN_MINUTES, delay:
         known = [tuple(e) for e in state.get[0]] if state.exists else []
         if not state.hasTimedOut:
             for pdf in batches:
-                known += [(None if i is None else int(i), step, None if pd.isna(n) else int(n), int(at), None if pd.isna(by) else by) for i, step, n, at, by in
-                          zip(*(pdf[c] for c in _EVENT), strict=True)]
+                known += [(None if i is None else int(i), step, None if pd.isna(n) else int(n), int(at), None if pd.isna(by) else by)
+                          for i, step, n, at, by in zip(*(pdf[c] for c in _EVENT), strict=True)]
         now = state.getCurrentWatermarkMs() * 1000
         stalled, left = judge(known, now, span)
         if left:
