@@ -59,25 +59,32 @@ def template_words(text: Column) -> Column:
 
 
 def _windows(df: DataFrame, keep: list[Column], prefix: str, width: int) -> DataFrame:
-    """A row for each template window: its hash, its place and the values in its placeholders."""
+    """A row for each template window: its hash, its place and ``marks``, all words of the text with "" for those that are no values."""
     is_value = lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT)
     kind = lambda w: F.when(is_value(w), F.xxhash64(F.substring(w, 1, 1))).otherwise(F.xxhash64(w))
     words = df.select(*keep, template_words(F.col("text")).alias("words"))
-    # As a column of its own, the array is exploded and joined in one compiled loop that copies the words for hits only.
-    listed = words.select("*", windows(F.transform("words", kind), width).alias("windows"))
-    return listed.select(*words.columns, F.posexplode("windows").alias(f"{prefix}_at", "window"))
+    # As columns of their own, the arrays are exploded and joined in one compiled loop.
+    listed = words.select("*", windows(F.transform("words", kind), width).alias("windows"),
+                          F.transform("words", lambda w: F.when(is_value(w), w).otherwise("")).alias("marks")).drop("words")
+    # A plain explode would first compute the templates of all texts once more, to leave out those without words.
+    every = listed.select("*", F.posexplode_outer("windows").alias(f"{prefix}_at", "window")).drop("windows")
+    return every.filter("window IS NOT NULL")
 
 
-def _values(at: str, words: str, width: int) -> Column:
-    """The placeholder values of one window, in order."""
-    return F.filter(F.slice(words, F.col(at) + 1, width), lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT))
+def _values(at: str, width: int) -> Column:
+    """The placeholder values of one window, in order.
+
+    This has to stay free of lambdas: Spark then cuts the values out in the loop that
+    finds the hits, instead of keeping a copy of the whole text for each hit.
+    """
+    return F.array_remove(F.slice("marks", F.col(at) + 1, width), "")
 
 
 def _item_windows(benchmark: DataFrame, length: int, width: int) -> DataFrame:
     """The windows by which items are found: of items of ``length`` words, or of at least so many if it is the ``width``."""
     items = _windows(benchmark.filter("item_id is not null"), [F.col("item_id")], "item", length)
-    items = items.filter(F.size("words") >= length if length == width else F.size("words") == length).select(
-        "item_id", "item_at", "window", _values("item_at", "words", length).alias("item_values"), F.lit(length).alias("length"))
+    items = items.filter(F.size("marks") >= length if length == width else F.size("marks") == length).select(
+        "item_id", "item_at", "window", _values("item_at", length).alias("item_values"), F.lit(length).alias("length"))
     telling = F.size("item_values") <= length // 2
     items = items.withColumn("literal", ~F.max(telling).over(W.partitionBy("item_id")))
     return items.filter(telling | F.col("literal"))
@@ -116,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
             found = (_windows(docs, [F.col("doc_id"), F.xxhash64("text").alias("text_hash")], "doc", length)
                      .join(F.broadcast(part), "window")
                      .select("doc_id", "text_hash", "item_id", "item_at", (F.col("doc_at") - F.col("item_at")).alias("at"),
-                             "length", "literal", "item_values", _values("doc_at", "words", length).alias("doc_values")))
+                             "length", "literal", "item_values", _values("doc_at", length).alias("doc_values")))
             hits = found if hits is None else hits.unionByName(found)
     # Places that differ by up to SHIFT_WORDS are together in one of two overlapping stretches at least.
     near = [F.floor((F.col("at") + shift) / (2 * SHIFT_WORDS)) * 2 + i for i, shift in enumerate((0, SHIFT_WORDS))]

@@ -51,6 +51,14 @@ def test_fingerprints_merge_and_read_back(spark):
     assert all(abs(r.n - 296) < 100 for r in back)
 
 
+def test_a_long_text_full_of_leaks_fits_in_memory(spark):
+    # Made up for the test: a whole text kept for each of its 50,000 matches would take tens of gigabytes.
+    question = "Tom has 12 apples and gives 5 of them to his sister before lunch, how many apples are left for him in the evening? "
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs(spark, [(1, question.replace("12", "15") * 2500)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r["at"], r.changed_values) for r in found] == [(1, 7, 0, 1)]
+
+
 def test_leaks_with_other_values_but_not_mixed_up_ones(spark):
     item = ("the train leaves Paris at 9 and covers 120 km in 3 hours while another train leaves Rome at 9 "
             "and both meet somewhere between the two cities later today")
