@@ -32,18 +32,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def stored(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
     """Write a DataFrame to a table in the shared folder and read it back.
 
     This cuts the lineage: later steps read files instead of running the plan
     again, and a lost executor costs only its own running tasks. The table
     stays until the owner of the folder clears it, since the returned DataFrame
     reads it lazily. With ``partition_by`` rows are brought together by those
-    columns first, so a partition has few files; large ones are split.
+    columns first, so a partition has few files; large ones are split. With ``dealt``
+    they are together already and are written by the tasks that hold them.
     """
     path = new_folder(df.sparkSession, purpose)
     if partition_by:
-        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        (df if dealt else df.hint("rebalance", *partition_by)).write.partitionBy(*partition_by).parquet(path)
     else:
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
