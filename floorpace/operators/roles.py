@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorpace.settings import DEFAULT_RULES, Rules
+from floorpace.shared import stored
 
 FEATURES = ["box_share", "log_scans", "scans_per_day", "from_zero_share", "valid_share",
             "in_shift_share", "mean_hour"]
@@ -77,9 +78,9 @@ def suggest_pending_roles(stored_box: DataFrame, stored_dest: DataFrame, workers
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Train on active workers' roles and suggest one for each pending worker.
 
-    The features are aggregated once for training (the forest keeps its own
-    copy of its input while it fits) and again when the suggestions are read.
+    The features, a row for each login, are written once and read for training and
+    for the suggestions, so the scans are aggregated a single time.
     """
-    features = role_features(stored_box, stored_dest)
+    features = stored(role_features(stored_box, stored_dest), "role-features")
     model = train_role_model(labelled(features, workers, rules))
     return suggest_roles(model, features, workers, rules)
