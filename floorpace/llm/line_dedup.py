@@ -43,6 +43,7 @@ CHOICE_WORDS = 16
 #: Windows in more documents than this, or than one in so many rows, are looked up without a shuffle of their rows.
 SHARED_BY, SHARED_SHARE = 10_000, 100_000
 
+RESULT = ["doc_id", "text", "lines", "removed_lines", "removed"]
 _WORD = re.compile(r"[^ \t\v\f\r]+")
 _FIRST = -2**63
 #: An odd number and its inverse modulo 2**64, for hashes of word runs that don't depend on where the run stands.
@@ -62,13 +63,13 @@ def mixed(x: np.ndarray, kind: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def chosen_words(hashes: np.ndarray) -> np.ndarray:
-    """Words whose pair with the next word has the least hash among ``CHOICE_WORDS`` in a row."""
+def chosen_words(hashes: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Words whose pair with the next word has the least hash among ``CHOICE_WORDS`` in a row of one ``run``."""
     chosen = np.zeros(len(hashes), dtype=bool)
     if len(hashes) > CHOICE_WORDS:
         pairs = mixed(hashes[:-1] * np.uint64(3) + hashes[1:], 1)
-        least = np.lib.stride_tricks.sliding_window_view(pairs, CHOICE_WORDS).argmin(axis=1)
-        chosen[np.unique(least + np.arange(len(least)))] = True
+        least = np.lib.stride_tricks.sliding_window_view(pairs, CHOICE_WORDS).argmin(axis=1) + np.arange(len(pairs) - CHOICE_WORDS + 1)
+        chosen[least[run[:-CHOICE_WORDS] == run[CHOICE_WORDS:]]] = True
     return chosen
 
 
@@ -100,7 +101,7 @@ class Layout:
     def windows(self, width: int) -> Windows:
         n = len(self.line_of)
         distinct = self.words.distinct
-        hashes = pd.util.hash_array(np.array(distinct.to_pylist(), dtype=object), categorize=False)[self.words.word]
+        hashes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False)[self.words.word]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(_BASE, n), dtype=np.uint64)])
         back = powers(_INVERSE, n + 1)
         run = lambda begin, end: (sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64)
@@ -120,8 +121,9 @@ class Layout:
         sentences = marks | last_of_text
         ends = np.flatnonzero(sentences) + 1
         sizes = np.diff(np.concatenate([[0], ends]))
-        if (sizes > PASSAGE_WORDS).any():
-            sentences = sentences | (np.repeat(sizes > PASSAGE_WORDS, sizes) & chosen_words(hashes))
+        unmarked = np.flatnonzero(np.repeat(sizes > PASSAGE_WORDS, sizes))
+        # Chosen within the stretch alone, so that the texts around a copy don't matter.
+        sentences[unmarked] |= chosen_words(hashes[unmarked], np.repeat(np.arange(len(sizes)), sizes)[unmarked])
         for stops in (sentences, marks | last_of_line):
             ends = np.flatnonzero(stops) + 1
             begin = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
@@ -203,21 +205,30 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             w = Layout(batch["text"]).windows(width)
-            _, once = np.unique(key_of(w.row, w.window), return_index=True)
-            yield pa.RecordBatch.from_arrays([batch["place"].take(pa.array(w.row[once])), pa.array(w.window[once])], ["place", "window"])
+            _, once, times = np.unique(key_of(w.row, w.window), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([batch["place"].take(pa.array(w.row[once])), pa.array(w.window[once]), pa.array(times > 1)],
+                                             ["place", "window", "again"])
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        """Only texts that have something to lose are taken apart; the others leave as they are."""
+        for batch in batches:
+            kept = batch.filter(batch["gone"].is_null())
+            lines = pc.add(pc.count_substring(kept["text"], "\n"), 1).fill_null(0).cast(pa.int32())
+            none = pa.array([0] * len(kept), pa.int32())
+            yield pa.RecordBatch.from_arrays([kept["doc_id"], kept["text"], lines, none, pa.array([[]] * len(kept), pa.list_(pa.int32()))], RESULT)
+            yield from shortened_texts(slices([batch.filter(batch["gone"].is_valid())], "text"))
+
+    def shortened_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             there = batch["text"].is_valid()
             texts, lines, removed = without_repeats(batch["text"].fill_null(""), batch["gone"].fill_null([]), width)
             texts = [t if known else None for t, known in zip(texts, there.to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(texts, pa.string()), pa.array(np.where(there, lines, 0), pa.int32()),
-                 pa.array([len(r) for r in removed], pa.int32()), pa.array(removed, pa.list_(pa.int32()))],
-                ["doc_id", "text", "lines", "removed_lines", "removed"])
+                 pa.array([len(r) for r in removed], pa.int32()), pa.array(removed, pa.list_(pa.int32()))], RESULT)
 
     rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST)).alias("place"))
-    windows = stored(rows.filter("text IS NOT NULL").select("place", "text").mapInArrow(found, "place long, window long"), "windows")
+    windows = stored(rows.filter("text IS NOT NULL").select("place", "text").mapInArrow(found, "place long, window long, again boolean"), "windows")
     # Numbers alone are aggregated, before the shuffle too, so a passage that most documents share is a row for each task.
     repeated = stored(windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
                       .filter("first < last").select("window", "first", "n"), "repeated")
@@ -227,6 +238,8 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     rare = repeated.filter(F.col("n") <= most).select("window", "first")
     later = (windows.join(common, "window").unionByName(windows.join(common, "window", "left_anti").join(rare, "window"))
              .filter(F.col("place") > F.col("first")))
+    # A text that repeats itself is looked at even if it repeats no other.
+    later = later.select("place", "window").unionByName(windows.filter("again").select("place", F.lit(None).cast("long").alias("window")))
     gone = later.groupBy(F.col("place").alias("of")).agg(F.collect_set("window").alias("gone"))
     schema = T.StructType([rows.schema["doc_id"], T.StructField("text", T.StringType()), *[T.StructField(c, T.IntegerType()) for c in
                            ("lines", "removed_lines")], T.StructField("removed", T.ArrayType(T.IntegerType()))])

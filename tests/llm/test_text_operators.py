@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,15 @@ def test_wrapped_copies_of_passages_are_removed(spark):
     assert all(len(got[i].split()) - n <= 3 * line_dedup.CHOICE_WORDS for i, n in bare.items())
 
 
+def test_windows_of_a_text_do_not_depend_on_the_texts_around_it():
+    text = " ".join(prose(1, 200))
+    windows = lambda texts: line_dedup.Layout(pa.array(texts)).windows(3)
+    alone = set(windows([text]).window)
+    for k in range(20):
+        among = windows([" ".join(prose(100 + k, 60)), text, " ".join(prose(200 + k, 60))])
+        assert set(among.window[among.row == 1]) == alone
+
+
 def test_a_line_that_most_documents_share(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARED_BY", 20)
     monkeypatch.setattr(line_dedup, "SHARED_SHARE", 10)
